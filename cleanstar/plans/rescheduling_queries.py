@@ -24,7 +24,7 @@ def _work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "orden_man")
 
 
-def _imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.weighted_imputation(job.weighted_extract(_history(spark, data_dir)))
 
 
@@ -65,7 +65,7 @@ def first_schedule_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extracted row with its cleaned or imputed reason and where it came from."""
-    imputed = _imputed(spark, data_dir)
+    imputed = imputed_rows(spark, data_dir)
     return job.expanded(imputed, ["row_id", "otm_desc", "actividad", "estado_actividad", "motivo", "fuente"])
 
 
@@ -81,24 +81,24 @@ def reason_mode_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reason dimension of a run: distinct reasons, ids by first appearance."""
-    return job.reason_dimension(_imputed(spark, data_dir))
+    return job.reason_dimension(imputed_rows(spark, data_dir))
 
 
 def rescheduling_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered rescheduling fact of a run (computed, not written)."""
-    imputed = _imputed(spark, data_dir)
+    imputed = imputed_rows(spark, data_dir)
     dim = job.reason_dimension(imputed)
     return job.rescheduling_fact(job.matched_rows(imputed, dim, _work_orders(spark, data_dir)))
 
 
 def rescheduling_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run counts: extracted, unimputed, orphans, dimension rows and loaded rows."""
-    return job.load_counts(_imputed(spark, data_dir), _work_orders(spark, data_dir))
+    return job.load_counts(imputed_rows(spark, data_dir), _work_orders(spark, data_dir))
 
 
 def imputation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted rows per reason source, always the four sources."""
-    imputed = _imputed(spark, data_dir)
+    imputed = imputed_rows(spark, data_dir)
     counts = imputed.groupBy("fuente").agg(F.sum(COPIES).alias("_n"))
     spark_ = imputed.sparkSession
     sources = spark_.createDataFrame([(s,) for s in job.SOURCES], "fuente string")
@@ -108,20 +108,20 @@ def imputation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unimputed_reschedulings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted rows left without a reason: none observed and no mode to fill one."""
-    imputed = _imputed(spark, data_dir).where(F.col("fuente") == job.NO_REASON)
+    imputed = imputed_rows(spark, data_dir).where(F.col("fuente") == job.NO_REASON)
     return job.expanded(imputed, ["row_id", "otm_desc", "actividad", "estado_actividad", "fecha_inicio"])
 
 
 def orphan_reschedulings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with a reason whose work-order number is missing from the master."""
-    imputed = rows.require_present(_imputed(spark, data_dir), ["motivo"])
+    imputed = rows.require_present(imputed_rows(spark, data_dir), ["motivo"])
     orphans = rows.without_parent(imputed, _work_orders(spark, data_dir), "otm_desc", "otm_desc")
     return job.expanded(orphans, ["row_id", "otm_desc", "fecha_inicio", "motivo"])
 
 
 def reason_cleaning_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reasons present before cleaning, after trimming and after imputation (one row)."""
-    imputed = _imputed(spark, data_dir)
+    imputed = imputed_rows(spark, data_dir)
     w = F.col(COPIES)
     src = F.col("fuente")
 
@@ -148,7 +148,7 @@ def duplicate_master_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("int").alias("n_ids"), F.array_sort(F.collect_list("otm_id")).alias("otm_ids"))
         .where(F.col("n_ids") >= 2)
     )
-    imputed = rows.require_present(_imputed(spark, data_dir), ["motivo"])
+    imputed = rows.require_present(imputed_rows(spark, data_dir), ["motivo"])
     per_number = imputed.groupBy(F.col("otm_desc").alias("_d")).agg(F.sum(COPIES).alias("_n"))
     out = dups.join(per_number, dups["otm_desc"] == per_number["_d"], "left")
     return out.select("otm_desc", "n_ids", "otm_ids", F.coalesce("_n", F.lit(0)).cast("long").alias("reprogramaciones"))
@@ -156,7 +156,7 @@ def duplicate_master_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed reasons that differ only in letter case."""
-    imputed = _imputed(spark, data_dir).where(F.col("fuente") == job.OBSERVED)
+    imputed = imputed_rows(spark, data_dir).where(F.col("fuente") == job.OBSERVED)
     per_reason = imputed.groupBy("motivo").agg(F.sum(COPIES).alias("_n"))
     grouped = per_reason.groupBy(F.lower("motivo").alias("clave")).agg(
         F.array_sort(F.collect_list("motivo")).alias("variantes"),
