@@ -59,11 +59,17 @@ def impute_by_mode(
     learned from observed values only, so an imputed value never votes. ``source_col``
     tells where each value came from: ``observed_label``, a level's label, or
     ``none_label`` when no level had a mode. There is no global fallback.
+
+    Each mode table (one row per group) is written once to the work folder, so every
+    later reader of the result attaches it with a broadcast lookup instead of
+    aggregating the input again.
     """
+    from cleanstar.session import materialize
+
     result = df
     mode_cols = []
     for i, (level, label) in enumerate(levels):
-        modes = group_mode(df, level, value, weight)
+        modes = materialize(group_mode(df, level, value, weight))
         col = f"_mode{i}"
         result = mode_lookup(result, modes, level, "modo", col)
         mode_cols.append((label, col))

@@ -54,14 +54,16 @@ def collapse_copies(df: DataFrame, weight: str = COPIES) -> DataFrame:
 def expand_copies(df: DataFrame, weight: str = COPIES, index: str | None = None) -> DataFrame:
     """Turn each weighted row back into ``weight`` identical rows.
 
-    ``index`` (0-based copy number) is added when given. Rows heavier than
+    ``index`` (0-based copy number) is added when given. The input is written once,
+    then read by two branches: ordinary rows expand in place, while rows heavier than
     ``EXPAND_CHUNK`` are first cut into chunks that are spread over tasks, so one huge
-    group of copies is not generated by a single task.
+    group of copies is neither generated by a single task nor held as one array.
     """
+    base = materialize(df)
     w = F.col(weight)
-    light = df.where(w <= EXPAND_CHUNK)
+    light = base.where(w <= EXPAND_CHUNK)
     light = light.select("*", F.posexplode(F.array_repeat(F.lit(0), w.cast("int"))).alias("_k", "_zero"))
-    heavy = df.where(w > EXPAND_CHUNK)
+    heavy = base.where(w > EXPAND_CHUNK)
     chunks = heavy.select(
         "*", F.explode(F.sequence(F.lit(0), ((w - 1) / EXPAND_CHUNK).cast("long"))).alias("_chunk")
     )

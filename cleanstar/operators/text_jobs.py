@@ -28,11 +28,8 @@ RULE_NUMBER = "numero"
 RULE_SHORT = "corto"
 
 
-def _reject(df: DataFrame, col: str, cond: Column, rule_col: str | None, rule: str) -> DataFrame:
-    c = F.col(col)
-    if rule_col is not None:
-        df = df.withColumn(rule_col, F.coalesce(F.col(rule_col), F.when(c.isNotNull() & cond, F.lit(rule))))
-    return df.withColumn(col, tx.reject_if(c, cond))
+def _reject(df: DataFrame, col: str, cond: Column) -> DataFrame:
+    return df.withColumn(col, tx.reject_if(F.col(col), cond))
 
 
 def text_lower_strip(df: DataFrame, src: str, dst: str | None = None) -> DataFrame:
@@ -42,7 +39,7 @@ def text_lower_strip(df: DataFrame, src: str, dst: str | None = None) -> DataFra
 
 def text_reject_codes(df: DataFrame, col: str) -> DataFrame:
     """Reject bare part codes (six or more digits, optional letter)."""
-    return _reject(df, col, tx.is_code(F.col(col)), None, RULE_CODE)
+    return _reject(df, col, tx.is_code(F.col(col)))
 
 
 def text_flatten_lines(df: DataFrame, col: str) -> DataFrame:
@@ -66,7 +63,7 @@ def text_strip_leading(df: DataFrame, col: str) -> DataFrame:
 
 
 def text_reject_numeric(df: DataFrame, col: str) -> DataFrame:
-    return _reject(df, col, tx.is_numeric(F.col(col)), None, RULE_NUMBER)
+    return _reject(df, col, tx.is_numeric(F.col(col)))
 
 
 def text_fold_accents(df: DataFrame, col: str) -> DataFrame:
@@ -78,27 +75,38 @@ def text_squash_punctuation(df: DataFrame, col: str) -> DataFrame:
 
 
 def text_reject_short(df: DataFrame, col: str) -> DataFrame:
-    return _reject(df, col, tx.is_short(F.col(col)), None, RULE_SHORT)
+    return _reject(df, col, tx.is_short(F.col(col)))
 
 
 def normalize_text(df: DataFrame, src: str, dst: str | None = None, rule_col: str | None = None) -> DataFrame:
     """All normalization stages, in order, from ``src`` into ``dst``.
 
-    With ``rule_col`` the name of the first rule that discarded the text is kept too
-    (``nulo``, ``vacio``, ``codigo``, ``numero`` or ``corto``; NULL when it survived).
+    The text is carried through every stage unchanged by rejections; each reject
+    stage only records its rule, and the value is nulled once at the end. Every stage
+    therefore references the previous text once, so when the optimizer inlines the
+    stages (for instance to push a filter on ``dst`` down) the expression grows
+    linearly, not exponentially. With ``rule_col`` the name of the first rule that
+    discarded the text is kept (``nulo``, ``vacio``, ``codigo``, ``numero`` or
+    ``corto``; NULL when it survived).
     """
     dst = dst or src
-    if rule_col is not None:
-        raw = F.col(src)
-        df = df.withColumn(rule_col, F.when(raw.isNull(), F.lit(RULE_NULL)).when(raw == "", F.lit(RULE_EMPTY)))
-    df = df.withColumn(dst, tx.lower_strip(F.col(src)))
-    df = _reject(df, dst, tx.is_code(F.col(dst)), rule_col, RULE_CODE)
+    rule = rule_col or f"_{dst}_rule"
+    raw = F.col(src)
+    df = df.withColumn(rule, F.when(raw.isNull(), F.lit(RULE_NULL)).when(raw == "", F.lit(RULE_EMPTY)))
+    df = df.withColumn(dst, tx.lower_strip(raw))
+
+    def reject(frame: DataFrame, cond: Column, name: str) -> DataFrame:
+        return frame.withColumn(rule, F.coalesce(F.col(rule), F.when(cond, F.lit(name))))
+
+    df = reject(df, tx.is_code(F.col(dst)), RULE_CODE)
     c = F.col(dst)
     df = df.withColumn(dst, tx.remove_order_numbers(tx.remove_equipment_codes(tx.remove_dates(tx.flatten_lines(c)))))
     df = df.withColumn(dst, tx.strip_leading(F.col(dst)))
-    df = _reject(df, dst, tx.is_numeric(F.col(dst)), rule_col, RULE_NUMBER)
+    df = reject(df, tx.is_numeric(F.col(dst)), RULE_NUMBER)
     df = df.withColumn(dst, tx.squash_punctuation(tx.fold_accents(F.col(dst))))
-    return _reject(df, dst, tx.is_short(F.col(dst)), rule_col, RULE_SHORT)
+    df = reject(df, tx.is_short(F.col(dst)), RULE_SHORT)
+    df = df.withColumn(dst, F.when(F.col(rule).isNull(), F.col(dst)))
+    return df if rule_col is not None else df.drop(rule)
 
 
 @dataclass(frozen=True)

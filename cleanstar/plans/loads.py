@@ -42,10 +42,9 @@ def load_rescheduling(spark: SparkSession, data_dir: str, target_root: str) -> L
     """Run the rescheduling job and publish dimension and fact together; returns the run counts."""
     history = read_input(spark, data_dir, "historico_ot")
     work_orders = read_input(spark, data_dir, "orden_man")
-    result = rjob.run_rescheduling(history, work_orders, materialize=True)
-    fact = materialize(result.fact)
+    result = rjob.run_rescheduling(history, work_orders)
     counts = result.counts.first().asDict()
-    version = publish(spark, target_root, {REASON_TABLE: result.dimension, FACT_TABLE: fact})
+    version = publish(spark, target_root, {REASON_TABLE: result.dimension, FACT_TABLE: result.fact})
     log.info("rescheduling load %s: %s", version, counts)
     return LoadOutcome(version, counts)
 
@@ -54,7 +53,7 @@ def load_purchases(spark: SparkSession, data_dir: str, target_root: str) -> Load
     """Run the purchase job and publish both catalogs together; returns the run counts."""
     lines = read_input(spark, data_dir, "solicitud_items")
     vocab = pjob.load_vocabularies(read_input(spark, data_dir, "terminos"), read_input(spark, data_dir, "abreviaturas"))
-    result = pjob.run_purchases(lines, vocab, materialize=True)
+    result = pjob.run_purchases(lines, vocab)
     reasons = materialize(result.reason_catalog)
     items = materialize(result.item_catalog)
     counts = result.counts.first().asDict()
@@ -209,7 +208,7 @@ def rescheduling_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "fact-merge")
     history = read_input(spark, data_dir, "historico_ot")
     work_orders = read_input(spark, data_dir, "orden_man")
-    result = rjob.run_rescheduling(history, work_orders, materialize=True)
+    result = rjob.run_rescheduling(history, work_orders)
     fact = materialize(result.fact)
     merge_fact(spark, root, fact, result.dimension)
     merge_fact(spark, root, fact, result.dimension)

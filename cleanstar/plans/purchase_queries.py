@@ -41,7 +41,14 @@ def _distinct_texts(lines: DataFrame) -> DataFrame:
 
 
 def _normalized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tj.normalize_text(_distinct_texts(_lines(spark, data_dir)), "texto", "normalizado")
+    """The text dictionary: each distinct text with its normalized form, written once.
+
+    Writing it keeps later filters on the normalized value from being pushed below
+    the deduplication, which would normalize every line instead of every text.
+    """
+    from cleanstar.session import materialize
+
+    return materialize(tj.normalize_text(_distinct_texts(_lines(spark, data_dir)), "texto", "normalizado"))
 
 
 def purchase_extract(spark: SparkSession, data_dir: str) -> DataFrame:

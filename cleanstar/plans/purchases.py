@@ -107,13 +107,16 @@ def cleaning_counts(tagged: DataFrame) -> DataFrame:
     )
 
 
-def run_purchases(lines: DataFrame, vocab: Vocabularies, materialize: bool = False) -> PurchaseResult:
-    """Compute both catalogs and the counts. Nothing is written."""
-    from cleanstar.session import materialize as checkpoint
+def run_purchases(lines: DataFrame, vocab: Vocabularies) -> PurchaseResult:
+    """Compute both catalogs and the counts; no target is written.
 
-    tagged = tag_concepts(purchase_extract(lines), vocab)
-    if materialize:
-        tagged = checkpoint(tagged)
+    The tagged distinct pairs feed all three results, so they are written once to the
+    work folder. That also stops the catalogs' NULL filters from being pushed below
+    the deduplication, which would standardize every line instead of every pair.
+    """
+    from cleanstar.session import materialize
+
+    tagged = materialize(tag_concepts(purchase_extract(lines), vocab))
     reasons = dimensions.sorted_catalog(tagged, REASON_CONCEPT, "id", REASON_CATALOG_DESC)
     items = dimensions.sorted_catalog(tagged, ITEM_CONCEPT, "id", ITEM_CATALOG_DESC)
     return PurchaseResult(tagged, reasons, items, cleaning_counts(tagged))

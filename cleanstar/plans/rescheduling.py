@@ -65,11 +65,15 @@ def weighted_extract(history: DataFrame) -> DataFrame:
     """Maintenance-order rows after each order's first scheduling, renamed, with ``copies``.
 
     Rows are filtered on the 'M' prefix (pushed to the scan), identical records are
-    collapsed, and one copy of each order's earliest row is removed.
+    collapsed, and one copy of each order's earliest row is removed. The result is
+    the working set of every later step (the rows and both mode tables read it), so
+    it is written once to the work folder instead of being derived again per reader.
     """
+    from cleanstar.session import materialize
+
     maint = rows.prefix_filter(history, "numero_otm", MAINTENANCE_PREFIX)
     weighted = sequence.collapse_copies(rows.project_rename(maint, EXTRACT_COLUMNS))
-    return sequence.drop_first_occurrence(weighted, ["otm_desc"], occurrence_order())
+    return materialize(sequence.drop_first_occurrence(weighted, ["otm_desc"], occurrence_order()))
 
 
 def weighted_imputation(extract: DataFrame) -> DataFrame:
@@ -145,20 +149,16 @@ class ReschedulingResult:
     counts: DataFrame
 
 
-def run_rescheduling(history: DataFrame, work_orders: DataFrame, materialize: bool = False) -> ReschedulingResult:
-    """Compute dimension, fact and counts. Nothing is written.
+def run_rescheduling(history: DataFrame, work_orders: DataFrame) -> ReschedulingResult:
+    """Compute dimension, fact and counts; no target is written.
 
-    With ``materialize`` the imputed rows, which feed all three outputs, are
-    checkpointed to the shared work folder so the upstream runs once.
+    The weighted extract is written once (see :func:`weighted_extract`); the imputed
+    rows derived from it by two broadcast lookups feed all three outputs.
     """
-    from cleanstar.session import materialize as checkpoint
+    from cleanstar.session import materialize
 
     imputed = weighted_imputation(weighted_extract(history))
-    if materialize:
-        imputed = checkpoint(imputed)
-    dimension = reason_dimension(imputed)
-    if materialize:
-        dimension = checkpoint(dimension)
+    dimension = materialize(reason_dimension(imputed))
     fact = rescheduling_fact(matched_rows(imputed, dimension, work_orders))
     return ReschedulingResult(imputed, dimension, fact, load_counts(imputed, work_orders))
 

@@ -86,9 +86,7 @@ def reason_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescheduling_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered rescheduling fact of a run (computed, not written)."""
-    imputed = imputed_rows(spark, data_dir)
-    dim = job.reason_dimension(imputed)
-    return job.rescheduling_fact(job.matched_rows(imputed, dim, _work_orders(spark, data_dir)))
+    return job.run_rescheduling(_history(spark, data_dir), _work_orders(spark, data_dir)).fact
 
 
 def rescheduling_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,9 @@ def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str):
-    imputed = rq.imputed_rows(spark, data_dir)
-    dim = job.reason_dimension(imputed)
-    fact = job.rescheduling_fact(job.matched_rows(imputed, dim, read_input(spark, data_dir, "orden_man")))
-    return imputed, dim, fact
+    history = read_input(spark, data_dir, "historico_ot")
+    result = job.run_rescheduling(history, read_input(spark, data_dir, "orden_man"))
+    return result.imputed, result.dimension, result.fact
 
 
 def top_rescheduled_work_orders(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:

@@ -54,10 +54,15 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
-    Used for frames that feed several outputs, so upstream work runs once and a lost
-    executor does not force recomputation from the sources.
+    This cuts the lineage with one job (an eager ``checkpoint()`` computes its plan
+    twice), keeps the data columnar and compressed, and lets later filters and
+    projections reach the scan. Used for frames that feed several consumers, so the
+    upstream runs once and a lost executor does not force recomputation from the
+    sources.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

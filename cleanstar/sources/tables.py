@@ -46,9 +46,28 @@ def source_scan(
     return df
 
 
+# Inputs that grow with the data; the others are small control tables.
+GROWING_INPUTS = {"historico_ot", "orden_man", "solicitud_items"}
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known input tables from a data folder with its declared schema."""
-    return source_scan(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
+    df = source_scan(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
+    return spread(df) if name in GROWING_INPUTS else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as a few large row groups is read by as many tasks, which would
+    leave most cores idle for the row-level work before the first shuffle. Large
+    tables split into many row groups already have enough partitions, and this is a
+    no-op for them. Filters and projections written later still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def lookup_scan(

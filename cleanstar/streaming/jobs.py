@@ -165,7 +165,7 @@ def rescheduling_stream(
         session = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{ingest}/batch={batch_id}")
         everything = session.read.schema(HISTORY).parquet(ingest).select(*HISTORY.fieldNames())
-        result = rjob.run_rescheduling(everything, work_orders, materialize=True)
+        result = rjob.run_rescheduling(everything, work_orders)
         publish(session, target_root, {"motivo_reprogramacion": result.dimension, "reprogramacion_otm": result.fact})
 
     writer = history.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
