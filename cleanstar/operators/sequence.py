@@ -51,7 +51,9 @@ def collapse_copies(df: DataFrame, weight: str = COPIES) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(weight))
 
 
-def expand_copies(df: DataFrame, weight: str = COPIES, index: str | None = None) -> DataFrame:
+def expand_copies(
+    df: DataFrame, weight: str = COPIES, index: str | None = None, chunk: int = EXPAND_CHUNK
+) -> DataFrame:
     """Turn each weighted row back into ``weight`` identical rows.
 
     ``index`` (0-based copy number) is added when given. The input is written once,
@@ -61,17 +63,15 @@ def expand_copies(df: DataFrame, weight: str = COPIES, index: str | None = None)
     """
     base = materialize(df)
     w = F.col(weight)
-    light = base.where(w <= EXPAND_CHUNK)
+    light = base.where(w <= chunk)
     light = light.select("*", F.posexplode(F.array_repeat(F.lit(0), w.cast("int"))).alias("_k", "_zero"))
-    heavy = base.where(w > EXPAND_CHUNK)
-    chunks = heavy.select(
-        "*", F.explode(F.sequence(F.lit(0), ((w - 1) / EXPAND_CHUNK).cast("long"))).alias("_chunk")
-    )
+    heavy = base.where(w > chunk)
+    chunks = heavy.select("*", F.explode(F.sequence(F.lit(0), ((w - 1) / chunk).cast("long"))).alias("_chunk"))
     chunks = chunks.repartition("_chunk", *df.columns)
-    size = F.least(F.lit(EXPAND_CHUNK).cast("long"), w - F.col("_chunk") * EXPAND_CHUNK)
+    size = F.least(F.lit(chunk).cast("long"), w - F.col("_chunk") * chunk)
     heavy = chunks.select(
         "*", F.posexplode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_j", "_zero")
-    ).withColumn("_k", F.col("_chunk") * EXPAND_CHUNK + F.col("_j"))
+    ).withColumn("_k", F.col("_chunk") * chunk + F.col("_j"))
     cols = df.columns + ["_k"]
     out = light.select(*cols).unionByName(heavy.select(*cols))
     if index is None:

@@ -62,10 +62,17 @@ def append_stream(stream: DataFrame, target: str, checkpoint: str, available_now
 
 
 def ingest_history(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str, pattern: str = "*.parquet", available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    target: str,
+    checkpoint: str,
+    pattern: str = "*.parquet",
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every history row arriving as files to ``target``; repeated source rows stay repeated."""
-    return append_stream(stream_files(spark, source_dir, HISTORY, pattern), target, checkpoint, available_now)
+    stream = stream_files(spark, source_dir, HISTORY, pattern, max_files_per_trigger)
+    return append_stream(stream, target, checkpoint, available_now)
 
 
 def tag_purchase_stream(
@@ -76,9 +83,10 @@ def tag_purchase_stream(
     checkpoint: str,
     pattern: str = "*.parquet",
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Tag arriving purchase lines with their concepts and append them to ``target``."""
-    lines = stream_files(spark, source_dir, PURCHASE_LINES, pattern)
+    lines = stream_files(spark, source_dir, PURCHASE_LINES, pattern, max_files_per_trigger)
     tagged = pjob.tag_concepts(lines, vocab).select(
         "solicitud_item_id", "numero_ot", pjob.REASON_CONCEPT, pjob.ITEM_CONCEPT
     )
@@ -86,14 +94,20 @@ def tag_purchase_stream(
 
 
 def daily_counts(
-    spark: SparkSession, source_dir: str, target_root: str, checkpoint: str, pattern: str = "*.parquet", available_now: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    target_root: str,
+    checkpoint: str,
+    pattern: str = "*.parquet",
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running count of maintenance-order rows per site and start day, late rows included.
 
     No watermark: a late row still updates its day. The state holds one counter per
     (site, day); each micro-batch publishes the complete current counts.
     """
-    history = stream_files(spark, source_dir, HISTORY, pattern)
+    history = stream_files(spark, source_dir, HISTORY, pattern, max_files_per_trigger)
     kept = history.where(F.col("numero_otm").startswith(rjob.MAINTENANCE_PREFIX) & F.col("fecha_inicio").isNotNull())
     counts = kept.groupBy("nombre_faena", F.to_date("fecha_inicio").alias("dia")).agg(
         F.count(F.lit(1)).alias("filas")
@@ -114,6 +128,7 @@ def purchase_catalog_stream(
     checkpoint: str,
     pattern: str = "*.parquet",
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep both purchase catalogs current as lines arrive.
 
@@ -121,7 +136,7 @@ def purchase_catalog_stream(
     the published catalogs (bounded by the vocabularies) and republishes both with
     ids renumbered in code-point order.
     """
-    lines = stream_files(spark, source_dir, PURCHASE_LINES, pattern)
+    lines = stream_files(spark, source_dir, PURCHASE_LINES, pattern, max_files_per_trigger)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession
@@ -150,6 +165,7 @@ def rescheduling_stream(
     checkpoint: str,
     pattern: str = "*.parquet",
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the reason dimension and the fact current while history rows arrive.
 
@@ -158,7 +174,7 @@ def rescheduling_stream(
     folder per batch id, overwritten if the batch is replayed) and republishes the
     star computed over everything ingested so far.
     """
-    history = stream_files(spark, source_dir, HISTORY, pattern)
+    history = stream_files(spark, source_dir, HISTORY, pattern, max_files_per_trigger)
     ingest = f"{target_root.rstrip('/')}/{INGEST_TABLE}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
