@@ -46,14 +46,15 @@ def source_scan(
     return df
 
 
-# Inputs that grow with the data; the others are small control tables.
-GROWING_INPUTS = {"historico_ot", "orden_man", "solicitud_items"}
+# Inputs whose rows go through costly row-level work (regular expressions on free
+# text) before any shuffle; the others meet a shuffle first, which spreads them anyway.
+ROW_WORK_INPUTS = {"solicitud_items"}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known input tables from a data folder with its declared schema."""
     df = source_scan(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
-    return spread(df) if name in GROWING_INPUTS else df
+    return spread(df) if name in ROW_WORK_INPUTS else df
 
 
 def spread(df: DataFrame) -> DataFrame:
