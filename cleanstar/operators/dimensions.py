@@ -8,7 +8,7 @@ size gets ids 1..n.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cleanstar.operators.sequence import consecutive_ids
@@ -19,11 +19,25 @@ def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def sorted_catalog(df: DataFrame, col: str, id_col: str = "id", desc_col: str | None = None) -> DataFrame:
-    """Distinct non-NULL values of ``col`` numbered 1..n in code-point order."""
+# Largest catalog numbered by a single-task window when its size bound is known.
+MAX_BOUNDED_CATALOG = 100_000
+
+
+def sorted_catalog(
+    df: DataFrame, col: str, id_col: str = "id", desc_col: str | None = None, max_rows: int | None = None
+) -> DataFrame:
+    """Distinct non-NULL values of ``col`` numbered 1..n in code-point order.
+
+    ``max_rows`` is a proven bound on the number of distinct values (for example the
+    size of the vocabulary they come from); a small bound lets one task number them.
+    Without it the range-partitioned numbering handles a catalog of any size.
+    """
     desc_col = desc_col or col
     values = df.select(F.col(col).alias(desc_col)).where(F.col(desc_col).isNotNull()).distinct()
-    ids = consecutive_ids(values, [F.col(desc_col).asc()], id_col)
+    if max_rows is not None and max_rows <= MAX_BOUNDED_CATALOG:
+        ids = values.withColumn(id_col, F.row_number().over(Window.orderBy(F.col(desc_col).asc())).cast("long"))
+    else:
+        ids = consecutive_ids(values, [F.col(desc_col).asc()], id_col)
     return ids.select(id_col, desc_col)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cleanstar.session import materialize
@@ -104,12 +104,6 @@ def drop_first_occurrence(
     return joined.withColumn(weight, left).where(F.col(weight) > 0).drop("_first")
 
 
-def _partitions(spark: SparkSession, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def positions(
     df: DataFrame,
     keys: Sequence[str],
@@ -123,18 +117,21 @@ def positions(
     Without ``weight`` this is ``row_number()``; with it, the first number taken by a
     weighted row, whose copies take ``out .. out + weight - 1``. The order must be
     total within a group. Groups may be arbitrarily large: rows are range-partitioned
-    on (keys, order) into a fixed number of partitions, so a hot group spans several
+    on (keys, order) (``num_partitions``, else ``spark.sql.shuffle.partitions`` sized
+    for the cluster, merged by adaptive execution when small), so a hot group spans several
     partitions; local running totals per (group, partition) plus offsets from the
     preceding partitions give the global numbers. The range-partitioned rows are
     checkpointed once so both the totals and the local numbering see the same
     partition of every row. With no ``keys`` the numbering is
     global, which gives consecutive ids to a sorted dimension of any size.
     """
-    spark = df.sparkSession
-    n = _partitions(spark, num_partitions)
     w = F.col(weight) if weight else F.lit(1).cast("long")
     key_cols = [F.col(k) for k in keys]
-    ranged = df.repartitionByRange(n, *(key_cols + list(order))).withColumn("_pid", F.spark_partition_id())
+    sort_cols = key_cols + list(order)
+    # Without a fixed count the adaptive planner may merge neighbouring ranges, which
+    # keeps partition ids in range order.
+    ranged = df.repartitionByRange(num_partitions, *sort_cols) if num_partitions else df.repartitionByRange(*sort_cols)
+    ranged = ranged.withColumn("_pid", F.spark_partition_id())
     # The range bounds come from sampling, so every consumer must read the same
     # assignment: checkpoint once to the shared folder (this also cuts the lineage).
     ranged = materialize(ranged)

@@ -54,10 +54,9 @@ def load_purchases(spark: SparkSession, data_dir: str, target_root: str) -> Load
     lines = read_input(spark, data_dir, "solicitud_items")
     vocab = pjob.load_vocabularies(read_input(spark, data_dir, "terminos"), read_input(spark, data_dir, "abreviaturas"))
     result = pjob.run_purchases(lines, vocab)
-    reasons = materialize(result.reason_catalog)
-    items = materialize(result.item_catalog)
     counts = result.counts.first().asDict()
-    version = publish(spark, target_root, {REASON_CATALOG_TABLE: reasons, ITEM_CATALOG_TABLE: items})
+    tables = {REASON_CATALOG_TABLE: result.reason_catalog, ITEM_CATALOG_TABLE: result.item_catalog}
+    version = publish(spark, target_root, tables)
     log.info("purchase load %s: %s", version, counts)
     return LoadOutcome(version, counts)
 

@@ -51,6 +51,11 @@ def load_vocabularies(terms: DataFrame, abbreviations: DataFrame) -> Vocabularie
     )
 
 
+def vocabulary_bound(terms: tj.Lookup) -> int | None:
+    """Catalog entries are vocabulary terms, so an inline vocabulary bounds the catalog size."""
+    return len(terms.inline) if terms.is_inline else None
+
+
 def purchase_extract(lines: DataFrame) -> DataFrame:
     """Distinct raw (reason, item) pairs with at least one present; '' counts as present."""
     return rows.any_present(lines.select(REASON_COL, ITEM_COL), [REASON_COL, ITEM_COL]).distinct()
@@ -117,6 +122,8 @@ def run_purchases(lines: DataFrame, vocab: Vocabularies) -> PurchaseResult:
     from cleanstar.session import materialize
 
     tagged = materialize(tag_concepts(purchase_extract(lines), vocab))
-    reasons = dimensions.sorted_catalog(tagged, REASON_CONCEPT, "id", REASON_CATALOG_DESC)
-    items = dimensions.sorted_catalog(tagged, ITEM_CONCEPT, "id", ITEM_CATALOG_DESC)
+    reasons = dimensions.sorted_catalog(
+        tagged, REASON_CONCEPT, "id", REASON_CATALOG_DESC, vocabulary_bound(vocab.reasons)
+    )
+    items = dimensions.sorted_catalog(tagged, ITEM_CONCEPT, "id", ITEM_CATALOG_DESC, vocabulary_bound(vocab.items))
     return PurchaseResult(tagged, reasons, items, cleaning_counts(tagged))

@@ -150,7 +150,8 @@ def purchase_catalog_stream(
             current = read_published(session, target_root, table)
             if current is not None:
                 seen = seen.unionByName(current.select(desc))
-            tables[table] = dimensions.sorted_catalog(seen, desc, "id", desc)
+            terms = vocab.reasons if concept == pjob.REASON_CONCEPT else vocab.items
+            tables[table] = dimensions.sorted_catalog(seen, desc, "id", desc, pjob.vocabulary_bound(terms))
         publish(session, target_root, tables)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
