@@ -169,6 +169,18 @@ def number_rows(
     return expanded.withColumn(out, F.col("_start") + F.col("_copy")).drop("_start", "_copy")
 
 
+# Frames up to this many rows are numbered by one task after a size check.
+SMALL_FRAME_ROWS = 100_000
+
+
 def consecutive_ids(df: DataFrame, order: Sequence[Column], out: str, num_partitions: int | None = None) -> DataFrame:
-    """Ids 1..n over the whole frame in ``order``, without a single-partition window."""
+    """Ids 1..n over the whole frame in ``order``.
+
+    The frame is written once and its size checked with a bounded count: a small
+    frame is numbered by a single-task window, a larger one by :func:`positions`,
+    which never gathers it into one task.
+    """
+    df = materialize(df)
+    if df.limit(SMALL_FRAME_ROWS + 1).count() <= SMALL_FRAME_ROWS:
+        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
     return positions(df, [], order, out, None, num_partitions)

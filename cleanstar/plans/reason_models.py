@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanstar.functions.text import SPACE_RUN_RE, strip
-from cleanstar.operators import classify, graph, rows
+from cleanstar.operators import classify, graph
 from cleanstar.operators.sequence import COPIES
 from cleanstar.plans import rescheduling as job
 from cleanstar.plans import rescheduling_queries as rq
@@ -47,8 +47,7 @@ def reason_variant_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_rows(extract: DataFrame) -> DataFrame:
     """Extract rows with their trimmed reason as ``motivo_limpio`` and the model's features."""
-    out = rows.blank_to_null(extract, "motivo_reprogramacion_desc", "motivo_limpio")
-    out = out.withColumn("_actividad", F.lower(F.regexp_replace(strip(F.col("actividad")), SPACE_RUN_RE, " ")))
+    out = extract.withColumn("_actividad", F.lower(F.regexp_replace(strip(F.col("actividad")), SPACE_RUN_RE, " ")))
     return out.withColumn("_estado", F.lower(strip(F.col("estado_actividad"))))
 
 

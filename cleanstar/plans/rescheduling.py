@@ -65,29 +65,29 @@ def weighted_extract(history: DataFrame) -> DataFrame:
     """Maintenance-order rows after each order's first scheduling, renamed, with ``copies``.
 
     Rows are filtered on the 'M' prefix (pushed to the scan), identical records are
-    collapsed, and one copy of each order's earliest row is removed. The result is
-    the working set of every later step (the rows and both mode tables read it), so
-    it is written once to the work folder instead of being derived again per reader.
+    collapsed, and one copy of each order's earliest row is removed. The trimmed
+    reason is added as ``motivo_limpio`` (blank as NULL). The result is the working
+    set of every later step (the rows and both mode tables read it), so it is written
+    once to the work folder instead of being derived again per reader.
     """
     from cleanstar.session import materialize
 
     maint = rows.prefix_filter(history, "numero_otm", MAINTENANCE_PREFIX)
     weighted = sequence.collapse_copies(rows.project_rename(maint, EXTRACT_COLUMNS))
-    return materialize(sequence.drop_first_occurrence(weighted, ["otm_desc"], occurrence_order()))
+    kept = sequence.drop_first_occurrence(weighted, ["otm_desc"], occurrence_order())
+    return materialize(rows.blank_to_null(kept, "motivo_reprogramacion_desc", "motivo_limpio"))
 
 
 def weighted_imputation(extract: DataFrame) -> DataFrame:
-    """Adds ``motivo_limpio`` (trimmed, blank as NULL), ``motivo`` and ``fuente`` to the extract."""
-    clean = rows.blank_to_null(extract, "motivo_reprogramacion_desc", "motivo_limpio")
+    """Adds ``motivo`` (observed or imputed) and ``fuente`` (where it came from) to the extract."""
     return impute.impute_by_mode(
-        clean, "motivo_limpio", IMPUTATION_LEVELS, "motivo", "fuente", COPIES, OBSERVED, NO_REASON
+        extract, "motivo_limpio", IMPUTATION_LEVELS, "motivo", "fuente", COPIES, OBSERVED, NO_REASON
     )
 
 
 def reason_modes(extract: DataFrame, level: str) -> DataFrame:
     """Mode of the observed cleaned reason per value of ``level``: (level, modo, votos, total)."""
-    clean = rows.blank_to_null(extract, "motivo_reprogramacion_desc", "motivo_limpio")
-    return impute.group_mode(clean, level, "motivo_limpio", COPIES)
+    return impute.group_mode(extract, level, "motivo_limpio", COPIES)
 
 
 def reason_dimension(imputed: DataFrame) -> DataFrame:
@@ -153,12 +153,11 @@ def run_rescheduling(history: DataFrame, work_orders: DataFrame) -> Rescheduling
     """Compute dimension, fact and counts; no target is written.
 
     The weighted extract is written once (see :func:`weighted_extract`); the imputed
-    rows derived from it by two broadcast lookups feed all three outputs.
+    rows derived from it by two broadcast lookups feed all three outputs, and the
+    dimension is numbered from a written table of first appearances.
     """
-    from cleanstar.session import materialize
-
     imputed = weighted_imputation(weighted_extract(history))
-    dimension = materialize(reason_dimension(imputed))
+    dimension = reason_dimension(imputed)
     fact = rescheduling_fact(matched_rows(imputed, dimension, work_orders))
     return ReschedulingResult(imputed, dimension, fact, load_counts(imputed, work_orders))
 
