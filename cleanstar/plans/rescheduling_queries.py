@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanstar.operators import impute, rows, sequence
+from cleanstar.operators import rows, sequence
 from cleanstar.operators.sequence import COPIES
 from cleanstar.plans import rescheduling as job
 from cleanstar.sources import read_input
