@@ -1,0 +1,58 @@
+"""Frequent items with a mergeable Misra-Gries summary.
+
+Each partition reduces its rows to at most ``k`` weighted counters. When more than k
+values are present, the (k+1)-th largest count is subtracted from every counter and
+the non-positive ones are dropped. Partition summaries are then added up per value.
+Every estimate is at most the true count and at least the true count minus
+N / (k + 1), where N is the total weight. So the shuffle carries at most
+``k`` rows per partition however many distinct values there are, and the error
+bound holds for the merged result.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _summary_function(value: str, weight: str, k: int):
+    """Per-partition summary, defined here so it is shipped to the workers by value."""
+
+    def summarize(batches):
+        counts: dict = {}
+        for batch in batches:
+            grouped = batch.groupby(value, dropna=True)[weight].sum()
+            for v, c in grouped.items():
+                counts[v] = counts.get(v, 0) + int(c)
+            if len(counts) > 4 * k:
+                counts = reduce(counts)
+        counts = reduce(counts)
+        if counts:
+            yield pd.DataFrame(
+                {
+                    value: pd.Series(list(counts), dtype="object"),
+                    "_count": pd.Series(list(counts.values()), dtype="int64"),
+                }
+            )
+
+    def reduce(counts: dict) -> dict:
+        if len(counts) <= k:
+            return counts
+        cut = sorted(counts.values(), reverse=True)[k]
+        return {v: c - cut for v, c in counts.items() if c - cut > 0}
+
+    return summarize
+
+
+def frequent_items(df: DataFrame, value: str, weight: str | None = None, k: int = 400) -> DataFrame:
+    """(value, estimate) for the values a Misra-Gries summary with ``k`` counters keeps.
+
+    ``estimate`` undercounts by at most total_weight / (k + 1).
+    """
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    rows = df.select(F.col(value).cast("string").alias(value), w.alias("_w")).where(F.col(value).isNotNull())
+    schema = T.StructType([T.StructField(value, T.StringType()), T.StructField("_count", T.LongType())])
+    summaries = rows.mapInPandas(_summary_function(value, "_w", k), schema)
+    return summaries.groupBy(value).agg(F.sum("_count").alias("estimate"))

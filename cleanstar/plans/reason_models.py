@@ -45,6 +45,23 @@ def reason_variant_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("motivo", F.col("_best.m").alias("canonico"), "grupo_filas")
 
 
+def canonical_reason_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per variant group of observed reasons: its canonical spelling, spellings and rows.
+
+    Ids are 1..n in code-point order of the canonical spelling, so case and accent
+    variants of one reason share an id.
+    """
+    from cleanstar.operators.dimensions import sorted_catalog
+
+    groups = reason_variant_clustering(spark, data_dir)
+    summary = groups.groupBy(F.col("canonico").alias("motivo_canonico")).agg(
+        F.count(F.lit(1)).alias("variantes"), F.max("grupo_filas").alias("filas")
+    )
+    ids = sorted_catalog(summary, "motivo_canonico", "motivo_canonico_id")
+    out = ids.join(summary, "motivo_canonico")
+    return out.select("motivo_canonico_id", "motivo_canonico", "variantes", "filas")
+
+
 def labelled_rows(extract: DataFrame) -> DataFrame:
     """Extract rows with their trimmed reason as ``motivo_limpio`` and the model's features."""
     out = extract.withColumn("_actividad", F.lower(F.regexp_replace(strip(F.col("actividad")), SPACE_RUN_RE, " ")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanstar.functions.text import month_start
-from cleanstar.operators import rows
+from cleanstar.operators import rows, sketches
 from cleanstar.operators.sequence import COPIES
 from cleanstar.plans import rescheduling as job
 from cleanstar.plans import rescheduling_queries as rq
@@ -27,7 +27,8 @@ SAMPLE_SEED = 20240101
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch (error about 1/accuracy of the count).
 QUANTILE_ACCURACY = 10_000
-# Heavy hitters report reasons at or above this share of all observed reasons.
+# Heavy hitters: counters per summary (error at most N/400) and the reported share.
+HEAVY_HITTER_COUNTERS = 399
 HEAVY_HITTER_SHARE = 0.0075
 
 
@@ -85,17 +86,20 @@ def approx_reschedule_quantiles_by_site(spark: SparkSession, data_dir: str) -> D
 
 
 def approx_frequent_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed reasons holding at least about 1% of all observed reasons, with their counts.
+    """Observed reasons holding about 1% or more of all observed reasons, with their counts.
 
-    Counts combine map-side, so each partition ships one row per distinct reason it
-    saw; reasons under the reporting share are dropped before anything is returned.
+    One pass: every partition keeps a Misra-Gries summary of ``HEAVY_HITTER_COUNTERS``
+    counters (undercount at most N/(k+1), a quarter of a percent of N), the
+    summaries are added up, and reasons estimated at ``HEAVY_HITTER_SHARE`` of N or
+    more are reported. Every reason with 1% of N is kept; none under 0.5% can be.
     """
     observed = rq.imputed_rows(spark, data_dir).where(F.col("fuente") == job.OBSERVED)
-    counts = observed.groupBy("motivo").agg(F.sum(COPIES).alias("filas_aprox"))
-    total = observed.agg(F.sum(COPIES).alias("_n"))
-    shared = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-    heavy = shared.where(F.col("filas_aprox") >= F.col("_n") * HEAVY_HITTER_SHARE)
-    return heavy.select("motivo", F.col("filas_aprox").cast("long"))
+    estimates = sketches.frequent_items(observed, "motivo", COPIES, HEAVY_HITTER_COUNTERS)
+    total = observed.agg(F.coalesce(F.sum(COPIES), F.lit(0)).alias("_n")).withColumn("_one", F.lit(1))
+    # The total is a single row, attached through a constant key.
+    shared = estimates.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    heavy = shared.where(F.col("estimate") >= F.col("_n") * HEAVY_HITTER_SHARE)
+    return heavy.select("motivo", F.col("estimate").cast("long").alias("filas_aprox"))
 
 
 def reason_share_by_site(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,3 +93,16 @@ def test_learned_imputation_output(spark, sf001):
     }
     assert {r["motivo_predicho"] for r in rows_} <= observed
 
+
+
+def test_canonical_reason_dimension(spark, odd):
+    dim = rm.canonical_reason_dimension(spark, odd).orderBy("motivo_canonico_id").collect()
+    groups = rm.reason_variant_clustering(spark, odd).collect()
+    assert [r["motivo_canonico_id"] for r in dim] == list(range(1, len(dim) + 1))
+    assert [r["motivo_canonico"] for r in dim] == sorted({g["canonico"] for g in groups})
+    sizes = {}
+    for g in groups:
+        sizes[g["canonico"]] = sizes.get(g["canonico"], 0) + 1
+    assert {r["motivo_canonico"]: r["variantes"] for r in dim} == sizes
+    observed = rq.imputed_rows(spark, odd).where(F.col("fuente") == job.OBSERVED).agg(F.sum("copies")).first()[0]
+    assert sum(r["filas"] for r in dim) == observed
