@@ -52,16 +52,22 @@ def collapse_copies(df: DataFrame, weight: str = COPIES) -> DataFrame:
 
 
 def expand_copies(
-    df: DataFrame, weight: str = COPIES, index: str | None = None, chunk: int = EXPAND_CHUNK
+    df: DataFrame,
+    weight: str = COPIES,
+    index: str | None = None,
+    chunk: int = EXPAND_CHUNK,
+    cheap_input: bool = False,
 ) -> DataFrame:
     """Turn each weighted row back into ``weight`` identical rows.
 
-    ``index`` (0-based copy number) is added when given. The input is written once,
-    then read by two branches: ordinary rows expand in place, while rows heavier than
-    ``EXPAND_CHUNK`` are first cut into chunks that are spread over tasks, so one huge
-    group of copies is neither generated by a single task nor held as one array.
+    ``index`` (0-based copy number) is added when given. The input is read by two
+    branches: ordinary rows expand in place, while rows heavier than ``chunk`` are
+    first cut into chunks that are spread over tasks, so one huge group of copies is
+    neither generated by a single task nor held as one array. The input is written
+    once first unless ``cheap_input`` says it is already cheap to read twice (for
+    example a scan of a written table with broadcast lookups).
     """
-    base = materialize(df)
+    base = df if cheap_input else materialize(df)
     w = F.col(weight)
     light = base.where(w <= chunk)
     light = light.select("*", F.posexplode(F.array_repeat(F.lit(0), w.cast("int"))).alias("_k", "_zero"))

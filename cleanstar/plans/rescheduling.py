@@ -163,5 +163,9 @@ def run_rescheduling(history: DataFrame, work_orders: DataFrame) -> Rescheduling
 
 
 def expanded(df: DataFrame, cols: list[str], index: str | None = None) -> DataFrame:
-    """Row-level view of a weighted frame: each row repeated ``copies`` times."""
-    return sequence.expand_copies(df.select(*cols, COPIES), COPIES, index)
+    """Row-level view of the weighted extract or imputed rows: each row repeated ``copies`` times.
+
+    These frames are scans of the written extract with broadcast lookups, so the
+    expansion reads them directly instead of writing them again.
+    """
+    return sequence.expand_copies(df.select(*cols, COPIES), COPIES, index, cheap_input=True)
