@@ -112,16 +112,35 @@ def cleaning_counts(tagged: DataFrame) -> DataFrame:
     )
 
 
+def concept_dictionary(values: DataFrame, col: str, concept: str, vocab: Vocabularies, terms: tj.Lookup) -> DataFrame:
+    """Each distinct non-NULL text of ``col`` with its concept, standardized once per text."""
+    texts = values.select(col).where(F.col(col).isNotNull()).distinct()
+    return tj.standardize(texts, col, concept, vocab.abbreviations, terms)
+
+
+def tag_pairs(pairs: DataFrame, vocab: Vocabularies) -> DataFrame:
+    """Both concepts for distinct (reason, item) pairs, standardizing each distinct text once.
+
+    A text usually appears in many pairs, so the text work runs on the per-column
+    dictionaries and the concepts are attached with NULL-safe joins.
+    """
+    out = pairs
+    for col, concept, terms in ((REASON_COL, REASON_CONCEPT, vocab.reasons), (ITEM_COL, ITEM_CONCEPT, vocab.items)):
+        dictionary = concept_dictionary(pairs, col, concept, vocab, terms).withColumnRenamed(col, "_text")
+        out = out.join(dictionary, out[col].eqNullSafe(dictionary["_text"]), "left").drop("_text")
+    return out
+
+
 def run_purchases(lines: DataFrame, vocab: Vocabularies) -> PurchaseResult:
     """Compute both catalogs and the counts; no target is written.
 
     The tagged distinct pairs feed all three results, so they are written once to the
     work folder. That also stops the catalogs' NULL filters from being pushed below
-    the deduplication, which would standardize every line instead of every pair.
+    the deduplication, which would standardize every line instead of every text.
     """
     from cleanstar.session import materialize
 
-    tagged = materialize(tag_concepts(purchase_extract(lines), vocab))
+    tagged = materialize(tag_pairs(materialize(purchase_extract(lines)), vocab))
     reasons = dimensions.sorted_catalog(
         tagged, REASON_CONCEPT, "id", REASON_CATALOG_DESC, vocabulary_bound(vocab.reasons)
     )

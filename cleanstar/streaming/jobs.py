@@ -140,7 +140,7 @@ def purchase_catalog_stream(
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession
-        tagged = pjob.tag_concepts(pjob.purchase_extract(batch), vocab)
+        tagged = pjob.tag_pairs(pjob.purchase_extract(batch), vocab)
         tables = {}
         for table, concept, desc in (
             (pjob.REASON_CATALOG, pjob.REASON_CONCEPT, pjob.REASON_CATALOG_DESC),
