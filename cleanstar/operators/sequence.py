@@ -110,6 +110,10 @@ def drop_first_occurrence(
     return joined.withColumn(weight, left).where(F.col(weight) > 0).drop("_first")
 
 
+# Largest group (in rows, copies included) numbered by one task with a plain window.
+MAX_GROUP_ROWS_PER_TASK = 2_000_000
+
+
 def positions(
     df: DataFrame,
     keys: Sequence[str],
@@ -117,6 +121,7 @@ def positions(
     out: str,
     weight: str | None = None,
     num_partitions: int | None = None,
+    max_group_rows: int = MAX_GROUP_ROWS_PER_TASK,
 ) -> DataFrame:
     """``out`` = 1 + total weight of the rows before this one in its group.
 
@@ -126,13 +131,19 @@ def positions(
     on (keys, order) (``num_partitions``, else ``spark.sql.shuffle.partitions`` sized
     for the cluster, merged by adaptive execution when small), so a hot group spans several
     partitions; local running totals per (group, partition) plus offsets from the
-    preceding partitions give the global numbers. The range-partitioned rows are
+    preceding partitions give the global numbers. A partial aggregation measures the
+    largest group first: when it holds at most ``max_group_rows`` rows, a plain
+    window partitioned by the keys is enough and is used instead. The range-partitioned rows are
     checkpointed once so both the totals and the local numbering see the same
     partition of every row. With no ``keys`` the numbering is
     global, which gives consecutive ids to a sorted dimension of any size.
     """
     w = F.col(weight) if weight else F.lit(1).cast("long")
     key_cols = [F.col(k) for k in keys]
+    if keys and _largest_group(df, keys, w) <= max_group_rows:
+        # Every group fits one task: a single shuffle by key and a running sum.
+        before = Window.partitionBy(*key_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, (F.coalesce(F.sum(w).over(before), F.lit(0)) + 1).cast("long"))
     sort_cols = key_cols + list(order)
     # Without a fixed count the adaptive planner may merge neighbouring ranges, which
     # keeps partition ids in range order.
@@ -155,6 +166,12 @@ def positions(
     return result.drop("_pid", "_before", "_offset", "_o_pid", *[f"_o_{k}" for k in keys])
 
 
+def _largest_group(df: DataFrame, keys: Sequence[str], w: Column) -> int:
+    """Total weight of the heaviest group, from a partial aggregation (one small job)."""
+    row = df.groupBy(*keys).agg(F.sum(w).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -162,13 +179,14 @@ def number_rows(
     out: str,
     weight: str | None = None,
     num_partitions: int | None = None,
+    max_group_rows: int = MAX_GROUP_ROWS_PER_TASK,
 ) -> DataFrame:
     """Consecutive numbers 1..n per group, one row per output row.
 
     With ``weight`` each weighted row is expanded into its copies, which get
     consecutive numbers; without it this equals ``row_number()`` over the group.
     """
-    pos = positions(df, keys, order, "_start", weight, num_partitions)
+    pos = positions(df, keys, order, "_start", weight, num_partitions, max_group_rows)
     if weight is None:
         return pos.withColumnRenamed("_start", out)
     expanded = expand_copies(pos, weight, index="_copy")

@@ -45,7 +45,7 @@ def test_weighted_numbering_spans_many_partitions(spark):
     rows = _rows()
     df = _frame(spark, rows)
     numbered = sequence.number_rows(
-        df, ["k"], sequence.sort_key("d", "rid"), "n", weight="copies", num_partitions=16
+        df, ["k"], sequence.sort_key("d", "rid"), "n", weight="copies", num_partitions=16, max_group_rows=100
     )
     got = {}
     for r in numbered.collect():
@@ -56,9 +56,20 @@ def test_weighted_numbering_spans_many_partitions(spark):
 def test_positions_unweighted_equal_row_number(spark):
     rows = [(k, rid, d, 1) for k, rid, d, _ in _rows(500)]
     df = _frame(spark, rows)
-    pos = sequence.positions(df, ["k"], sequence.sort_key("d", "rid"), "n", num_partitions=7)
-    got = {(r["k"], r["rid"]): [r["n"]] for r in pos.collect()}
-    assert got == _expected(rows)
+    for limit in (10, sequence.MAX_GROUP_ROWS_PER_TASK):
+        pos = sequence.positions(df, ["k"], sequence.sort_key("d", "rid"), "n", num_partitions=7, max_group_rows=limit)
+        got = {(r["k"], r["rid"]): [r["n"]] for r in pos.collect()}
+        assert got == _expected(rows)
+
+
+def test_weighted_numbering_plain_window_path(spark):
+    rows = _rows(400)
+    df = _frame(spark, rows)
+    numbered = sequence.number_rows(df, ["k"], sequence.sort_key("d", "rid"), "n", weight="copies")
+    got = {}
+    for r in numbered.collect():
+        got.setdefault((r["k"], r["rid"]), []).append(r["n"])
+    assert {k: sorted(v) for k, v in got.items()} == _expected(rows)
 
 
 def test_consecutive_ids_global(spark):
