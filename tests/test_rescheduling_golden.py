@@ -14,7 +14,8 @@ def day(d):
     return datetime(2024, 1, d)
 
 
-# row_id, numero_otm, day, actividad, estado, motivo; site, equipment and load time do not matter here.
+# Made-up history rows for the test: row_id, numero_otm, day, actividad, estado, motivo.
+# Site, equipment and load time do not matter here.
 CASE = [
     (1, "M0000001", 1, "A", "open", "Repuesto"),
     (2, "M0000001", 2, "A", "open", None),

@@ -11,6 +11,7 @@ from cleanstar.operators import sequence
 
 
 def _rows(n_hot=3000, seed=5):
+    # Made-up keyed rows for the test.
     rnd = random.Random(seed)
     rows = []
     for i in range(n_hot):
