@@ -98,16 +98,16 @@ def drop_first_occurrence(
     """Remove one copy of the first row of each group and keep the rest.
 
     Groups with a single row vanish. The first rows come from a partial
-    aggregation; attaching them back is an equi-join on the group key, which the
-    adaptive planner broadcasts when the per-group table is small and otherwise
-    sort-merges with skew splitting on the large side.
+    aggregation and are attached back with an equi-join on the group keys *and* the
+    order struct. That key identifies one record, so the rows of a hot group hash to
+    many tasks instead of one.
     """
-    firsts = first_occurrence(df, keys, order)
-    cond = [df[k].eqNullSafe(firsts[k]) for k in keys]
-    joined = df.join(firsts, cond, "left").select(df["*"], firsts["_first"])
-    is_first = F.coalesce(order == F.col("_first"), F.lit(False))
-    left = F.col(weight) - F.when(is_first, 1).otherwise(0)
-    return joined.withColumn(weight, left).where(F.col(weight) > 0).drop("_first")
+    firsts = first_occurrence(df, keys, order).withColumn("_is_first", F.lit(True))
+    marked = df.withColumn("_order", order)
+    cond = [marked[k].eqNullSafe(firsts[k]) for k in keys] + [marked["_order"].eqNullSafe(firsts["_first"])]
+    joined = marked.join(firsts, cond, "left").select(marked["*"], firsts["_is_first"])
+    left = F.col(weight) - F.when(F.col("_is_first"), 1).otherwise(0)
+    return joined.withColumn(weight, left).where(F.col(weight) > 0).drop("_is_first", "_order")
 
 
 # Largest group (in rows, copies included) numbered by one task with a plain window.
