@@ -12,6 +12,8 @@ import argparse
 import logging
 import sys
 
+from pyspark.sql import SparkSession
+
 from cleanstar.plans.loads import run_all
 from cleanstar.session import build_session
 
@@ -23,11 +25,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
+    existing = SparkSession.getActiveSession()
     spark = build_session(args.master)
     try:
         outcomes = run_all(spark, args.data, args.target)
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     for job, ok, rows in outcomes:
         print(f"{job}\t{'ok' if ok else 'failed'}\t{rows if rows is not None else '-'}")
     return 0 if all(ok for _, ok, _ in outcomes) else 1
