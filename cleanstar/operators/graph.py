@@ -1,8 +1,8 @@
 """Connected components and near-duplicate grouping of strings.
 
-Components are found by min-label propagation over an edge list: every pass is a
-join plus a partial aggregation, the labels are checkpointed between passes so the
-plan stays flat, and a bounded action per pass detects convergence.
+Components are found by rewiring the edge list to stars around the smallest node of
+each component. Every pass is made of joins and partial aggregations, and its edges
+are written between passes, so the plan stays flat.
 
 Strings at edit distance 0 or 1 are linked without comparing pairs:
 
@@ -27,27 +27,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Most propagation passes; components of near-duplicates are shallow.
-MAX_PASSES = 100
+from cleanstar.session import materialize
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """(node, component) for every node of an undirected edge list; component = smallest node id."""
-    from cleanstar.session import materialize
-
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = materialize(both)
-    labels = materialize(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node"))
-    for _ in range(MAX_PASSES):
-        offered = both.join(labels, both["b"] == labels["node"]).select(F.col("a").alias("node"), "label")
-        merged = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        merged = materialize(merged)
-        moved = merged.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
-        labels = merged
-        if moved.limit(1).count() == 0:
+    """(node, component) for every node of an undirected edge list; component = smallest node id.
+
+    Alternates two steps until the edges stop changing: every node ties its larger
+    neighbours to its smallest one, then ties its smaller neighbours and itself to it.
+    Paths at least halve with each pass, so long chains need few passes, and the number
+    of edges never grows. Null ends are left out; an edge from a node to itself only
+    names the node.
+    """
+    ends = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna().distinct())
+    pairs = ends.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    pairs = materialize(pairs.distinct())
+    before = _fingerprint(pairs)
+    while before[0]:
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.join(lowest, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = materialize(large.distinct())
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(lowest, "a").select(
+            F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b")
+        )
+        pairs = materialize(small.distinct())
+        after = _fingerprint(pairs)
+        if after == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    nodes = ends.select(F.col("a").alias("node")).unionByName(ends.select(F.col("b").alias("node"))).distinct()
+    named = nodes.join(pairs, nodes["node"] == pairs["a"], "left")
+    return named.select("node", F.coalesce(F.col("b"), F.col("node")).alias("component"))
+
+
+def _fingerprint(pairs: DataFrame) -> tuple:
+    """Number of distinct pairs and the combination of their hashes."""
+    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
 # Odd multiplier of the polynomial string hash (arithmetic modulo 2**64).
@@ -117,7 +134,6 @@ def _deletion_signatures(keys: DataFrame, key: str, key_id: str) -> DataFrame:
 def near_duplicate_groups(keys: DataFrame, key: str) -> DataFrame:
     """(key, component) grouping distinct strings linked transitively by edit distance <= 1."""
     from cleanstar.operators.sequence import consecutive_ids
-    from cleanstar.session import materialize
 
     keys = consecutive_ids(keys.select(key).distinct(), [F.col(key).asc()], "_kid")
     sigs = materialize(_deletion_signatures(keys, key, "_kid"))
