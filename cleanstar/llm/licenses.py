@@ -42,15 +42,17 @@ def _term_counts(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
     return words.groupBy(*keys, fold_case(F.col("_word")).alias("term")).agg(F.count(F.lit(1)).alias("tf"))
 
 
-def template_vectors(templates: DataFrame, min_cosine: float) -> DataFrame:
+def template_vectors(templates: DataFrame, files: DataFrame, min_cosine: float) -> DataFrame:
     """(license, term, idf, unit, needed): unit-length vectors of (license, text) templates.
 
-    A text that has none of a template's ``needed`` terms stays below ``min_cosine``.
+    A term weighs by how rare it is in ``files``. A text that has none of a template's
+    ``needed`` terms, the rarest ones, stays below ``min_cosine``.
     """
-    counts = _term_counts(templates, ["license"], "text")
-    total = templates.agg(F.countDistinct("license").alias("_all"))
-    weighed = counts.withColumn("_in", F.count(F.lit(1)).over(Window.partitionBy("term"))).join(F.broadcast(total))
-    weighed = weighed.withColumn("idf", F.log(1 + F.col("_all") / F.col("_in")))
+    counts = materialize(_term_counts(templates, ["license"], "text"))
+    words = files.select(F.explode(raw_words(F.col("text"))).alias("_word"))
+    used = counts.select("term").distinct()
+    found = words.join(used, fold_case(F.col("_word")) == F.col("term")).groupBy("term").agg(F.count(F.lit(1)).alias("_in"))
+    weighed = counts.join(found, "term", "left").withColumn("idf", _rarity(files.count(), F.coalesce("_in", F.lit(0))))
     own = Window.partitionBy("license")
     weight = F.col("tf") * F.col("idf")
     units = weighed.select("license", "term", "idf", weight.alias("_w"), F.sum(weight * weight).over(own).alias("_square"))
@@ -60,17 +62,24 @@ def template_vectors(templates: DataFrame, min_cosine: float) -> DataFrame:
     return materialize(units.withColumn("needed", rest >= min_cosine * min_cosine - 1e-9))
 
 
+def _rarity(files: int, occurrences: Column) -> Column:
+    return F.log(1 + (F.lit(files) + 1) / (occurrences + 1))
+
+
 def own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(path, license, cosine) for each path of ``files`` (path, text) with a line like a template."""
-    vectors = template_vectors(templates, min_cosine)
+    """(path, license, cosine) for each path of ``files`` (path, text) with a line like a template.
+
+    Words that no template has count as if no file had them either.
+    """
+    vectors = template_vectors(templates, files, min_cosine)
     needed = materialize(vectors.where("needed").select(F.col("term").alias("_needed")).distinct())
     lines = files.where(F.col("path").isNotNull()).select("path", F.explode(F.split("text", "\n")).alias("line"))
     marked = lines.select("path", "line", F.explode(raw_words(F.col("line"))).alias("_word"))
-    notices = materialize(marked.join(needed, fold_case(F.col("_word")) == F.col("_needed"), "left_semi").select("path", "line").distinct())
-    counts = _term_counts(notices, ["path", "line"], "line")
+    notices = marked.join(needed, fold_case(F.col("_word")) == F.col("_needed"), "left_semi").select("path", "line")
+    counts = _term_counts(materialize(notices.distinct()), ["path", "line"], "line")
     known = vectors.select("term", "idf").distinct()
-    unseen = F.log(1 + F.lit(templates.select("license").distinct().count()))
-    weighed = counts.join(known, "term", "left").withColumn("w", F.col("tf") * F.coalesce("idf", unseen))
+    weighed = counts.join(known, "term", "left")
+    weighed = weighed.withColumn("w", F.col("tf") * F.coalesce("idf", _rarity(files.count(), F.lit(0))))
     length = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
     products = weighed.join(vectors.select("license", "term", "unit"), "term").groupBy("path", "line", "license")
     cosines = products.agg(F.sum(F.col("w") * F.col("unit")).alias("product")).join(length, ["path", "line"])

@@ -41,7 +41,7 @@ SKETCH_BASE, SKETCH_RATE = 1.001, 20.0
 LOOSE_SIMILARITY = 0.35
 # Documents and shingles per block of a large group.
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 21
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

@@ -40,7 +40,7 @@ from cleanstar.session import scratch_dir
 
 FRAME_BYTES = 16
 # Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 INDEX = "shard int, file string, position long, doc_id long, at long, bytes long, n_tokens long"
 
 
