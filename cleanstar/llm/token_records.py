@@ -41,6 +41,8 @@ from cleanstar.session import scratch_dir
 FRAME_BYTES = 16
 # Distinct words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
+# New words encoded in one call; longer calls take more time per word.
+LEARNED_TOGETHER = 50
 INDEX = "shard int, file string, position long, doc_id long, at long, bytes long, n_tokens long"
 
 
@@ -84,8 +86,8 @@ class WordEncoder:
 
     def learn(self, words: list[bytes]) -> None:
         """Encode new words as one text and cut its ids at the words' ends."""
-        for i in range(0, len(words), 5000):
-            part = words[i : i + 5000]
+        for i in range(0, len(words), LEARNED_TOGETHER):
+            part = words[i : i + LEARNED_TOGETHER]
             texts = [w.decode("utf-8") for w in part]
             found = self.model.encode(" ".join(texts), add_special_tokens=False)
             ids = np.array(found.ids, self.width)
@@ -103,11 +105,14 @@ class WordEncoder:
             return [np.array(ids, self.width).tobytes() for ids in found]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split = [t.encode("utf-8").split() for t in texts]
-        new = set().union(*split).difference(self.known)
-        self.learn(sorted(new))
         known = self.known
-        return [b"".join([known[w] for w in words]) for words in split]
+        split = [t.encode("utf-8").split() for t in texts]
+        found = [list(map(known.get, words)) for words in split]
+        new = {w for words, ids in zip(split, found) if None in ids for w, x in zip(words, ids) if x is None}
+        if new:
+            self.learn(list(new))
+            found = [[known[w] if x is None else x for w, x in zip(*z)] if None in z[1] else z[1] for z in zip(split, found)]
+        return [b"".join(ids) for ids in found]
 
 
 def write_token_records(
