@@ -42,6 +42,9 @@ LOOSE_SIMILARITY = 0.35
 # Documents and shingles per block of a large group.
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 21
 REMEMBERED_WORDS = 300_000
+# log2 of the bits in the filter of group members. Its size is fixed; past some 10 million
+# members it lets more other documents through, and the join still decides.
+FILTER_BITS = 26
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -195,6 +198,26 @@ def _forest(ids: list, sets: list[np.ndarray], block: np.ndarray, percent: int)
     return found
 
 
+def possible_member(members: DataFrame, key: str):
+    """A test of a column that is true for all of ``members[key]`` and for few other values.
+
+    It keeps the texts of documents outside any group from being shuffled.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << FILTER_BITS))
+    slots = members.select(slot(F.col(key)).alias("s"))
+    byte = slots.groupBy((F.col("s") / 8).cast("int").alias("at"))
+    table = byte.agg(F.expr("bit_or(shiftleft(1, int(s % 8)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    bits[np.asarray(table["at"])] = np.asarray(table["bits"])
+
+    @F.arrow_udf("boolean")
+    def member(slots: pa.Array) -> pa.Array:
+        at = np.asarray(slots.fill_null(0))
+        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda column: member(slot(column))
+
+
 def confirmed_links(docs: DataFrame, groups: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
     """(src, dst) links that span the true components inside each group.
 
@@ -215,7 +238,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words_per_shingle: int,
             if len(hashes) > REMEMBERED_WORDS:
                 hashes.clear()
 
-    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("_id"))
+    texts = docs.select("doc_id", "text").where(possible_member(placed, "_id")(F.col("doc_id")))
+    texts = texts.join(placed, F.col("doc_id") == F.col("_id"))
     sets = texts.select("doc_id", "component", "block", "blocks", full_set("text").alias("shingles"))
     # Block i meets every block j: the document goes to the pairs (i, j) and (j, i), i <= j.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
