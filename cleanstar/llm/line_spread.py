@@ -55,7 +55,8 @@ def remove_boilerplate(docs: DataFrame, site: str, min_sites: int = MIN_SITES) -
     common = materialize(widespread_lines(docs, site, min_sites))
     placed = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("_line")).withColumn("line", line_key(F.col("_line")))
     hit = placed.join(common, "line").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_common"))
-    joined = docs.select("doc_id", "text").join(materialize(hit), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    hit = materialize(hit).hint("merge")  # grows with the documents, so never broadcast
+    joined = docs.select("doc_id", "text").join(hit, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("_common", line_key(x)) | ~x.rlike(r"\S"))
     cleaned = F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))

@@ -179,6 +179,7 @@ def repeat_to_mix(docs: DataFrame) -> DataFrame:
     """
     sized, targets = plan_mix(docs)
     times = mix_sources(sized, targets).groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("repeats").alias("_mixed_n"))
+    times = times.hint("merge")  # grows with the documents, so never broadcast
     joined = docs.join(times, F.col("doc_id").eqNullSafe(F.col("_mixed_id"))).where(F.col("_mixed_n") > 0)
     copies = joined.withColumn("_mixed_copy", F.explode(F.sequence(F.lit(1), F.col("_mixed_n"))))
     return copies.select(*[docs[c] for c in docs.columns])

@@ -285,4 +285,5 @@ def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: i
     """The rows of ``docs``, all columns unchanged, without those whose group has a smaller doc_id."""
     groups = near_duplicate_groups(docs, words_per_shingle, percent)
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id")).distinct()
+    dropped = dropped.hint("merge")  # grows with the documents, so never broadcast
     return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")

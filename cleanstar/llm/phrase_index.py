@@ -113,7 +113,9 @@ def match_phrases(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS)
     candidates = places.join(phrases, "phrase").groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("words", "shift", "ids")).alias("_places")
     )
-    texts = docs.select("doc_id", "text").join(materialize(candidates), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    # The candidates grow with the documents, so they are merged, never broadcast.
+    candidates = materialize(candidates).hint("merge")
+    texts = docs.select("doc_id", "text").join(candidates, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     split = texts.select("doc_id", "_places", once(raw_words(F.col("text"))).alias("_raw"))
     edges = (F.element_at("_raw", 1) == "").cast("int") + ((F.size("_raw") > 1) & (F.element_at("_raw", -1) == "")).cast("int")
     n_words = (F.size("_raw") - edges).cast("long")
@@ -175,5 +177,5 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS)
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that repeat no item."""
-    found = match_phrases(docs, items, length).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id")).distinct()
+    found = match_phrases(docs, items, length).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id")).distinct().hint("merge")
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_hit_id"]), "left_anti")
