@@ -19,6 +19,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -160,7 +161,7 @@ def main_text(html: str) -> str:
     return "\n".join(text for at, text, _ in page.blocks if kept[at])
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _main_texts(pages: pa.Array) -> pa.Array:
     return pa.array([main_text(page or "") for page in pages.to_pylist()], pa.string())
 
