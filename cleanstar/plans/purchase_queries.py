@@ -8,6 +8,8 @@ lines by their text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ from cleanstar.operators.sequence import consecutive_ids
 from cleanstar.plans import purchases as job
 from cleanstar.sources import read_input
 
-# Most passes the fixpoint normalization runs before it stops.
-MAX_FIXPOINT_PASSES = 1000
 # HyperLogLog sketch size (2^16 buckets, about 0.4% standard error).
 HLL_LG_K = 16
 
@@ -158,29 +158,23 @@ def normalize_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize each distinct text repeatedly until it stops changing.
 
     One pass strips only one leading quantity, so some texts need several passes.
-    Every pass is one chain of projections over the distinct texts; finished texts
-    keep their value. The state is checkpointed after each pass, which keeps the plan
-    linear, and a bounded action per pass tells when no text is left changing.
+    Finished texts are set aside, and only those that still change go through the next
+    pass. Each pass is written, which keeps the plan short.
     """
     from cleanstar.session import materialize
 
-    texts = _distinct_texts(_lines(spark, data_dir))
-    state = texts.select("texto", F.col("texto").alias("fijo"), F.lit(0).alias("pasadas"), F.lit(False).alias("done"))
-    for _ in range(MAX_FIXPOINT_PASSES):
-        step = tj.normalize_text(state, "fijo", "_next")
-        done = F.col("done")
-        changed = ~done & ~F.col("_next").eqNullSafe(F.col("fijo"))
-        state = materialize(
-            step.select(
-                "texto",
-                F.when(done, F.col("fijo")).otherwise(F.col("_next")).alias("fijo"),
-                (F.col("pasadas") + F.when(changed, 1).otherwise(0)).alias("pasadas"),
-                (done | ~changed | F.col("_next").isNull()).alias("done"),
-            )
-        )
-        if state.where(~F.col("done")).limit(1).count() == 0:
+    state = _distinct_texts(_lines(spark, data_dir)).select("texto", F.col("texto").alias("fijo"), F.lit(0).alias("pasadas"))
+    finished = []
+    while True:
+        step = materialize(tj.normalize_text(state, "fijo", "_next"))
+        same = F.col("_next").eqNullSafe(F.col("fijo"))
+        last = step.where(same | F.col("_next").isNull())
+        finished.append(last.select("texto", F.col("_next").alias("fijo"), F.col("pasadas") + (~same).cast("int")))
+        state = step.where(~same & F.col("_next").isNotNull())
+        if state.isEmpty():
             break
-    return state.select("texto", "fijo", F.col("pasadas").cast("int").alias("pasadas"))
+        state = state.select("texto", F.col("_next").alias("fijo"), (F.col("pasadas") + 1).alias("pasadas"))
+    return reduce(DataFrame.union, finished).toDF("texto", "fijo", "pasadas")
 
 
 def abbreviation_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanstar.functions.text import month_start
-from cleanstar.operators import rows, sketches
-from cleanstar.operators.sequence import COPIES
+from cleanstar.operators import rows
+from cleanstar.operators.sequence import COPIES, expand_copies
 from cleanstar.plans import rescheduling as job
 from cleanstar.plans import rescheduling_queries as rq
 from cleanstar.sources import read_input
@@ -27,8 +27,8 @@ SAMPLE_SEED = 20240101
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch (error about 1/accuracy of the count).
 QUANTILE_ACCURACY = 10_000
-# Heavy hitters: counters per summary (error at most N/400) and the reported share.
-HEAVY_HITTER_COUNTERS = 399
+# Most reasons reported, and values that the sketch keeps track of.
+HEAVY_HITTERS, HEAVY_HITTER_COUNTERS = 200, 10_000
 HEAVY_HITTER_SHARE = 0.0075
 
 
@@ -88,26 +88,23 @@ def approx_reschedule_quantiles_by_site(spark: SparkSession, data_dir: str) -> D
 def approx_frequent_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed reasons holding about 1% or more of all observed reasons, with their counts.
 
-    One pass: every partition keeps a Misra-Gries summary of ``HEAVY_HITTER_COUNTERS``
-    counters (undercount at most N/(k+1), a quarter of a percent of N), the
-    summaries are added up, and reasons estimated at ``HEAVY_HITTER_SHARE`` of N or
-    more are reported. Every reason with 1% of N is kept; none under 0.5% can be.
+    One pass with a frequent-items sketch: every reason with 1% of the rows is reported,
+    and none under 0.5% can be.
     """
-    observed = rq.imputed_rows(spark, data_dir).where(F.col("fuente") == job.OBSERVED)
-    estimates = sketches.frequent_items(observed, "motivo", COPIES, HEAVY_HITTER_COUNTERS)
-    total = observed.agg(F.coalesce(F.sum(COPIES), F.lit(0)).alias("_n")).withColumn("_one", F.lit(1))
-    # The total is a single row, attached through a constant key.
-    shared = estimates.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    heavy = shared.where(F.col("estimate") >= F.col("_n") * HEAVY_HITTER_SHARE)
-    return heavy.select("motivo", F.col("estimate").cast("long").alias("filas_aprox"))
+    observed = rq.imputed_rows(spark, data_dir).where(F.col("fuente") == job.OBSERVED).select("motivo", COPIES)
+    top = F.expr(f"approx_top_k(motivo, {HEAVY_HITTERS}, {HEAVY_HITTER_COUNTERS})").alias("top")
+    found = expand_copies(observed, COPIES).agg(top, F.count("motivo").alias("n"))
+    heavy = found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("n") * HEAVY_HITTER_SHARE)
+    return heavy.select(F.col("t.item").alias("motivo"), F.col("t.count").alias("filas_aprox"))
 
 
 def reason_share_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each reason within each site, after cleaning and imputation."""
     imputed = rows.require_present(rq.imputed_rows(spark, data_dir), ["motivo"])
     counts = imputed.groupBy("nombre_faena", "motivo").agg(F.sum(COPIES).cast("long").alias("filas"))
-    site = Window.partitionBy("nombre_faena")
-    return counts.withColumn("share", F.col("filas") / F.sum("filas").over(site))
+    totals = counts.groupBy(F.col("nombre_faena").alias("_site")).agg(F.sum("filas").alias("_total"))
+    shared = counts.join(totals, F.col("nombre_faena").eqNullSafe(F.col("_site")))
+    return shared.select("nombre_faena", "motivo", "filas", (F.col("filas") / F.col("_total")).alias("share"))
 
 
 def equipment_reschedule_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,6 +247,10 @@ def reason_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_sample_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About one percent of history rows, each kept independently; the same seed gives the same sample."""
+    """About one percent of history rows, chosen by a seeded hash of their id.
+
+    The sample doesn't depend on how the table is stored or split. Copies of a record
+    stay or go together.
+    """
     history = read_input(spark, data_dir, "historico_ot")
-    return history.sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
+    return history.where(F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "row_id"), F.lit(1_000_000)) < int(SAMPLE_FRACTION * 1_000_000))

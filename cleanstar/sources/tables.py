@@ -34,6 +34,9 @@ def source_scan(
     cast to the declared schema.
     """
     if jdbc_options is None:
+        missing = set(schema.fieldNames()) - set(spark.read.parquet(source).columns)
+        if missing:
+            raise ValueError(f"{source} lacks the columns {', '.join(sorted(missing))}")
         df = spark.read.schema(schema).parquet(source)
     else:
         custom = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

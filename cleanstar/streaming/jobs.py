@@ -85,12 +85,19 @@ def tag_purchase_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Tag arriving purchase lines with their concepts and append them to ``target``."""
+    """Tag arriving purchase lines with their concepts and append them to ``target``.
+
+    Vocabularies of any size work: each micro-batch is tagged as a table of its own and
+    written to a folder named by its id, which a replay of the batch overwrites.
+    """
     lines = stream_files(spark, source_dir, PURCHASE_LINES, pattern, max_files_per_trigger)
-    tagged = pjob.tag_concepts(lines, vocab).select(
-        "solicitud_item_id", "numero_ot", pjob.REASON_CONCEPT, pjob.ITEM_CONCEPT
-    )
-    return append_stream(tagged, target, checkpoint, available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tagged = pjob.tag_concepts(batch, vocab)
+        columns = ["solicitud_item_id", "numero_ot", pjob.REASON_CONCEPT, pjob.ITEM_CONCEPT]
+        tagged.select(*columns).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
+
+    return _run(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
 
 
 def daily_counts(
@@ -200,15 +207,17 @@ def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{root}/target", f"{root}/checkpoint"
 
 
-def _pattern(name: str) -> str:
-    return table_path("", name).lstrip("/")
+def _table_files(data_dir: str, name: str) -> str:
+    """A table's path as a pattern, which a stream reads alike for one file and for a folder of part files."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def history_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows ingested as a stream, after a stop and restart."""
     target, checkpoint = _folders(spark, "history-ingest")
     for _ in range(2):
-        ingest_history(spark, data_dir, target, checkpoint, _pattern("historico_ot"))
+        ingest_history(spark, _table_files(data_dir, "historico_ot"), target, checkpoint)
     return spark.read.schema(HISTORY).parquet(target).select(*HISTORY.fieldNames())
 
 
@@ -217,7 +226,7 @@ def purchase_stream_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = pjob.load_vocabularies(read_input(spark, data_dir, "terminos"), read_input(spark, data_dir, "abreviaturas"))
     target, checkpoint = _folders(spark, "purchase-tagging")
     for _ in range(2):
-        tag_purchase_stream(spark, data_dir, vocab, target, checkpoint, _pattern("solicitud_items"))
+        tag_purchase_stream(spark, _table_files(data_dir, "solicitud_items"), vocab, target, checkpoint)
     return spark.read.parquet(target).select("solicitud_item_id", "numero_ot", pjob.REASON_CONCEPT, pjob.ITEM_CONCEPT)
 
 
@@ -225,7 +234,7 @@ def streaming_daily_reschedule_counts(spark: SparkSession, data_dir: str) -> Dat
     """Daily maintenance-order row counts per site, kept by a stream."""
     target, checkpoint = _folders(spark, "daily-counts")
     for _ in range(2):
-        daily_counts(spark, data_dir, target, checkpoint, _pattern("historico_ot"))
+        daily_counts(spark, _table_files(data_dir, "historico_ot"), target, checkpoint)
     return read_published(spark, target, COUNTS_TABLE)
 
 
@@ -234,7 +243,7 @@ def streaming_purchase_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = pjob.load_vocabularies(read_input(spark, data_dir, "terminos"), read_input(spark, data_dir, "abreviaturas"))
     target, checkpoint = _folders(spark, "catalog-stream")
     for _ in range(2):
-        purchase_catalog_stream(spark, data_dir, vocab, target, checkpoint, _pattern("solicitud_items"))
+        purchase_catalog_stream(spark, _table_files(data_dir, "solicitud_items"), vocab, target, checkpoint)
     return pjob.catalogs_long(
         read_published(spark, target, pjob.REASON_CATALOG), read_published(spark, target, pjob.ITEM_CATALOG)
     )
@@ -245,5 +254,5 @@ def streaming_rescheduling_load(spark: SparkSession, data_dir: str) -> DataFrame
     target, checkpoint = _folders(spark, "rescheduling-stream")
     work_orders = read_input(spark, data_dir, "orden_man")
     for _ in range(2):
-        rescheduling_stream(spark, data_dir, work_orders, target, checkpoint, _pattern("historico_ot"))
+        rescheduling_stream(spark, _table_files(data_dir, "historico_ot"), work_orders, target, checkpoint)
     return read_published(spark, target, "reprogramacion_otm")

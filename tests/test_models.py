@@ -106,3 +106,10 @@ def test_canonical_reason_dimension(spark, odd):
     assert {r["motivo_canonico"]: r["variantes"] for r in dim} == sizes
     observed = rq.imputed_rows(spark, odd).where(F.col("fuente") == job.OBSERVED).agg(F.sum("copies")).first()[0]
     assert sum(r["filas"] for r in dim) == observed
+
+
+def test_components_of_a_long_chain(spark):
+    # Made-up chain of 300 nodes and a node tied only to itself.
+    edges = spark.range(299).selectExpr("299 - id as src", "298 - id as dst").union(spark.createDataFrame([(900, 900)]))
+    got = {r[0]: r[1] for r in graph.connected_components(edges).collect()}
+    assert got == {**dict.fromkeys(range(300), 0), 900: 900}

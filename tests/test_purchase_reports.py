@@ -8,20 +8,21 @@ from datetime import date
 import pytest
 
 from cleanstar.plans import purchase_queries as pq
-from tests.test_text import py_expand, py_first, py_normalize
+from tests.texts import CleanTexts
 
 
 @pytest.fixture(scope="module")
-def tagged(spark, odd):
-    abbr = {r[0]: r[1] for r in spark.read.parquet(f"{odd}/abreviaturas.parquet").collect()}
-    terms = spark.read.parquet(f"{odd}/terminos.parquet").collect()
-    reasons = {r[0] for r in terms if r[1] == "motivo"}
-    items = {r[0] for r in terms if r[1] == "item"}
+def texts(spark, odd):
+    return CleanTexts(spark, odd)
+
+
+@pytest.fixture(scope="module")
+def tagged(spark, odd, texts):
     lines = spark.read.parquet(f"{odd}/solicitud_items.parquet").collect()
     out = []
     for r in lines:
-        m = py_first(py_expand(py_normalize(r["motivo_compra"]), abbr), reasons)
-        i = py_first(py_expand(py_normalize(r["item_material_o_servicio"]), abbr), items)
+        m = texts.reason(r["motivo_compra"])
+        i = texts.item(r["item_material_o_servicio"])
         out.append((r, m, i))
     return out
 
@@ -101,24 +102,16 @@ def test_cleaning_counts(spark, odd, tagged):
     assert pq.purchase_cleaning_counts(spark, odd).first().asDict() == want
 
 
-def test_normalized_text_catalog_ids(spark, odd):
+def test_normalized_text_catalog_ids(spark, odd, texts):
     lines = spark.read.parquet(f"{odd}/solicitud_items.parquet").collect()
-    texts = {t for r in lines for t in (r["motivo_compra"], r["item_material_o_servicio"]) if t is not None}
-    want = sorted({n for t in texts if (n := py_normalize(t)) is not None})
+    raw = {t for r in lines for t in (r["motivo_compra"], r["item_material_o_servicio"]) if t is not None}
+    want = sorted({n for t in raw if (n := texts.normalized[t]) is not None})
     got = sorted((r["id"], r["normalizado"]) for r in pq.normalized_text_catalog(spark, odd).collect())
     assert got == list(enumerate(want, start=1))
 
 
-def test_expansion_and_first_concept_queries(spark, odd):
-    abbr = {r[0]: r[1] for r in spark.read.parquet(f"{odd}/abreviaturas.parquet").collect()}
-    terms = spark.read.parquet(f"{odd}/terminos.parquet").collect()
-    reasons = {r[0] for r in terms if r[1] == "motivo"}
-    items = {r[0] for r in terms if r[1] == "item"}
-    expanded = {r[0]: r[1] for r in pq.expand_abbreviations(spark, odd).collect()}
-    for n, e in expanded.items():
-        assert e == py_expand(n, abbr)
-        assert len(e.split(" ")) == len(n.split(" "))
-    concepts = {r[0]: (r[1], r[2]) for r in pq.first_concept(spark, odd).collect()}
-    assert set(concepts) == set(expanded.values())
-    for e, (m, i) in concepts.items():
-        assert (m, i) == (py_first(e, reasons), py_first(e, items))
+def test_expansion_keeps_the_number_of_words(spark, odd):
+    known = {r[0]: r[1] for r in spark.read.parquet(f"{odd}/abreviaturas.parquet").collect()}
+    for normalized, expanded in pq.expand_abbreviations(spark, odd).select("normalizado", "expandido").collect():
+        pairs = list(zip(normalized.split(" "), expanded.split(" "), strict=True))
+        assert all(b == known[a] if a in known else a == b for a, b in pairs)

@@ -82,9 +82,16 @@ def test_purchase_streams_equal_batch(spark, sf001):
     target, checkpoint = folders()
     jobs.tag_purchase_stream(spark, source, vocab, target, checkpoint)
     jobs.tag_purchase_stream(spark, source, vocab, target, checkpoint)
-    assert same(spark.read.parquet(target), purchase_queries.tag_purchase_lines(spark, sf001))
+    assert same(spark.read.parquet(target).drop("batch"), purchase_queries.tag_purchase_lines(spark, sf001))
     target, checkpoint = folders()
     jobs.purchase_catalog_stream(spark, source, vocab, target, checkpoint, max_files_per_trigger=1)
     got = pjob.catalogs_long(read_published(spark, target, "motivo_compra"), read_published(spark, target, "item"))
     assert same(got, purchase_queries.purchase_catalogs(spark, sf001))
     assert spark.read.schema(PURCHASE_LINES).parquet(source).count() == lines.count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    history = spark.read.parquet(f"{sf001}/historico_ot.parquet")
+    history.repartition(3).write.parquet(str(tmp_path / "historico_ot.parquet"))
+    got = jobs.history_stream_ingest(spark, str(tmp_path))
+    assert got.count() == history.count() > 0
