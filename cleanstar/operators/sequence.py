@@ -140,6 +140,8 @@ def positions(
     """
     w = F.col(weight) if weight else F.lit(1).cast("long")
     key_cols = [F.col(k) for k in keys]
+    if keys:
+        df = materialize(df)  # measured and numbered from one computation
     if keys and _largest_group(df, keys, w) <= max_group_rows:
         # Every group fits one task: a single shuffle by key and a running sum.
         before = Window.partitionBy(*key_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

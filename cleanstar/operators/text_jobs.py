@@ -105,7 +105,8 @@ def normalize_text(df: DataFrame, src: str, dst: str | None = None, rule_col: st
     df = reject(df, tx.is_numeric(F.col(dst)), RULE_NUMBER)
     df = df.withColumn(dst, tx.squash_punctuation(tx.fold_accents(F.col(dst))))
     df = reject(df, tx.is_short(F.col(dst)), RULE_SHORT)
-    df = df.withColumn(dst, F.when(F.col(rule).isNull(), F.col(dst)))
+    # Filters on the result stay above a generator, so they don't repeat the whole chain.
+    df = df.withColumn(dst, F.explode(F.array(F.when(F.col(rule).isNull(), F.col(dst)))))
     return df if rule_col is not None else df.drop(rule)
 
 

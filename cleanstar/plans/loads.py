@@ -127,7 +127,7 @@ def etl_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_input(spark, data_dir, "historico_ot")
-    return rjob.reason_dimension(rjob.weighted_imputation(rjob.weighted_extract(history)))
+    return rjob.reason_dimension(rjob.weighted_imputation(rjob.weighted_extract(history, rjob.IMPUTATION_COLUMNS)))
 
 
 def reason_dimension_diff(spark: SparkSession, data_dir: str) -> DataFrame:

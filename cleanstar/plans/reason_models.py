@@ -9,7 +9,6 @@ from cleanstar.functions.text import SPACE_RUN_RE, strip
 from cleanstar.operators import classify, graph
 from cleanstar.operators.sequence import COPIES
 from cleanstar.plans import rescheduling as job
-from cleanstar.plans import rescheduling_queries as rq
 from cleanstar.session import materialize
 from cleanstar.sources import read_input
 
@@ -32,7 +31,7 @@ def variant_key(col: str):
 
 def reason_variant_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observed reason with the canonical spelling of its variant group and the group's rows."""
-    observed = rq.imputed_rows(spark, data_dir).where(F.col("fuente") == job.OBSERVED)
+    observed = job.observed_reasons(read_input(spark, data_dir, "historico_ot"))
     reasons = observed.groupBy("motivo").agg(F.sum(COPIES).alias("peso")).withColumn("_key", variant_key("motivo"))
     reasons = materialize(reasons)
     groups = graph.near_duplicate_groups(reasons.select("_key"), "_key")
@@ -74,7 +73,7 @@ def fit_reason_model(labelled: DataFrame, min_support: int = MIN_SUPPORT) -> cla
 
 def learned_reason_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted reason and confidence for every extracted row whose reason is missing."""
-    data = labelled_rows(job.weighted_extract(read_input(spark, data_dir, "historico_ot")))
+    data = labelled_rows(job.weighted_extract(read_input(spark, data_dir, "historico_ot"), job.IMPUTATION_COLUMNS))
     model = fit_reason_model(data)
     missing = data.where(F.col("motivo_limpio").isNull()).dropDuplicates(["row_id"])
     predicted = classify.predict_backoff(missing, model, "motivo_predicho", "confianza")

@@ -16,6 +16,7 @@ partial aggregations and range-partitioned numbering of
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from cleanstar.operators import dimensions, impute, rows, sequence
 from cleanstar.operators.sequence import COPIES
 from cleanstar.schemas import RESCHEDULING_FACT
+from cleanstar.session import materialize
 
 # Source column -> extract column, in extract order.
 EXTRACT_COLUMNS = {
@@ -50,6 +52,11 @@ SOURCES = [OBSERVED, "actividad", "estado", NO_REASON]
 DIM_ID = "motivo_reprogramacion_id"
 DIM_DESC = "motivo_reprogramacion_desc"
 
+# Extract columns that order the rows, always read, and those that imputation needs.
+KEY_COLUMNS = ["row_id", "otm_desc", "fecha_inicio"]
+CLEAN_REASON = "motivo_limpio"
+IMPUTATION_COLUMNS = ["actividad", "estado_actividad", CLEAN_REASON]
+
 
 def history_order(number_col: str) -> Column:
     """Struct ordering history rows by work order, start date (NULL last) and row id."""
@@ -61,21 +68,32 @@ def occurrence_order() -> Column:
     return sequence.order_struct("fecha_inicio", "row_id", nulls_last=["fecha_inicio"])
 
 
-def weighted_extract(history: DataFrame) -> DataFrame:
+def extract_rows(history: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Maintenance-order rows after each order's first scheduling, renamed, with ``copies``.
 
     Rows are filtered on the 'M' prefix (pushed to the scan), identical records are
-    collapsed, and one copy of each order's earliest row is removed. The trimmed
-    reason is added as ``motivo_limpio`` (blank as NULL). The result is the working
-    set of every later step (the rows and both mode tables read it), so it is written
-    once to the work folder instead of being derived again per reader.
+    collapsed, and one copy of each order's earliest row is removed. ``columns`` names
+    the extract columns wanted beside the keys (KEY_COLUMNS); the others are not read.
+    ``motivo_limpio`` is the trimmed reason (blank as NULL). Nothing is written, so this
+    suits results that read the rows once.
     """
-    from cleanstar.session import materialize
-
+    offered = [*EXTRACT_COLUMNS.values(), CLEAN_REASON]
+    kept = [c for c in offered if columns is None or c in columns or c in KEY_COLUMNS]
     maint = rows.prefix_filter(history, "numero_otm", MAINTENANCE_PREFIX)
-    weighted = sequence.collapse_copies(rows.project_rename(maint, EXTRACT_COLUMNS))
-    kept = sequence.drop_first_occurrence(weighted, ["otm_desc"], occurrence_order())
-    return materialize(rows.blank_to_null(kept, "motivo_reprogramacion_desc", "motivo_limpio"))
+    named = rows.blank_to_null(rows.project_rename(maint, EXTRACT_COLUMNS), DIM_DESC, CLEAN_REASON)
+    weighted = sequence.collapse_copies(named.select(*kept))
+    return sequence.drop_first_occurrence(weighted, ["otm_desc"], occurrence_order())
+
+
+def weighted_extract(history: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """:func:`extract_rows`, written once to the work folder for results that read them several times."""
+    return materialize(extract_rows(history, columns))
+
+
+def observed_reasons(history: DataFrame) -> DataFrame:
+    """The reasons that extracted rows carry themselves, as weighted ``motivo`` rows."""
+    observed = extract_rows(history, [CLEAN_REASON]).where(F.col(CLEAN_REASON).isNotNull())
+    return observed.select(F.col(CLEAN_REASON).alias("motivo"), COPIES)
 
 
 def weighted_imputation(extract: DataFrame) -> DataFrame:
@@ -106,10 +124,14 @@ def master_keys(work_orders: DataFrame) -> DataFrame:
 
 def matched_rows(imputed: DataFrame, dimension: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Rows with a reason, their reason id and one row per matching master id (weighted)."""
-    with_reason = rows.require_present(imputed, ["motivo"])
     dim = dimension.select(F.col(DIM_DESC).alias("motivo"), DIM_ID)
-    with_id = rows.dimension_lookup(with_reason, dim, "motivo", DIM_ID)
-    return rows.parent_lookup(with_id, work_orders, "otm_desc", "otm_desc", "otm_id")
+    return loaded_rows(rows.dimension_lookup(imputed, dim, "motivo", DIM_ID), work_orders)
+
+
+def loaded_rows(imputed: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """The weighted rows behind the fact, with their master id: enough wherever numbers don't matter."""
+    with_reason = rows.require_present(imputed, ["motivo"])
+    return rows.parent_lookup(with_reason, work_orders, "otm_desc", "otm_desc", "otm_id")
 
 
 def rescheduling_fact(matched: DataFrame) -> DataFrame:
@@ -156,7 +178,7 @@ def run_rescheduling(history: DataFrame, work_orders: DataFrame) -> Rescheduling
     rows derived from it by two broadcast lookups feed all three outputs, and the
     dimension is numbered from a written table of first appearances.
     """
-    imputed = weighted_imputation(weighted_extract(history))
+    imputed = weighted_imputation(weighted_extract(history, IMPUTATION_COLUMNS))
     dimension = reason_dimension(imputed)
     fact = rescheduling_fact(matched_rows(imputed, dimension, work_orders))
     return ReschedulingResult(imputed, dimension, fact, load_counts(imputed, work_orders))

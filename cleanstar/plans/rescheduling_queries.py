@@ -24,14 +24,15 @@ def _work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "orden_man")
 
 
-def imputed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return job.weighted_imputation(job.weighted_extract(_history(spark, data_dir)))
+def imputed_rows(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Weighted rows with their reason and its source; ``more`` names further extract columns."""
+    return job.weighted_imputation(job.weighted_extract(_history(spark, data_dir), [*job.IMPUTATION_COLUMNS, *more]))
 
 
 def history_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance-order history rows after each order's first scheduling, renamed and ordered."""
-    extract = job.weighted_extract(_history(spark, data_dir))
     cols = list(job.EXTRACT_COLUMNS.values())
+    extract = job.weighted_extract(_history(spark, data_dir), cols)
     out = job.expanded(extract, cols, index="_copy")
     return out.orderBy(
         F.col("otm_desc").asc(), F.col("fecha_inicio").asc_nulls_last(), F.col("row_id").asc(), F.col("_copy")
@@ -71,12 +72,13 @@ def reason_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_mode_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent observed reason per activity, with its votes and the activity's voters."""
-    return job.reason_modes(job.weighted_extract(_history(spark, data_dir)), "actividad")
+    return job.reason_modes(job.extract_rows(_history(spark, data_dir), ["actividad", job.CLEAN_REASON]), "actividad")
 
 
 def reason_mode_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent observed reason per activity state, with its votes and the state's voters."""
-    return job.reason_modes(job.weighted_extract(_history(spark, data_dir)), "estado_actividad")
+    extract = job.extract_rows(_history(spark, data_dir), ["estado_actividad", job.CLEAN_REASON])
+    return job.reason_modes(extract, "estado_actividad")
 
 
 def reason_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,7 @@ def orphan_reschedulings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_cleaning_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reasons present before cleaning, after trimming and after imputation (one row)."""
-    imputed = imputed_rows(spark, data_dir)
+    imputed = imputed_rows(spark, data_dir, job.DIM_DESC)
     w = F.col(COPIES)
     src = F.col("fuente")
 
@@ -154,8 +156,7 @@ def duplicate_master_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed reasons that differ only in letter case."""
-    imputed = imputed_rows(spark, data_dir).where(F.col("fuente") == job.OBSERVED)
-    per_reason = imputed.groupBy("motivo").agg(F.sum(COPIES).alias("_n"))
+    per_reason = job.observed_reasons(_history(spark, data_dir)).groupBy("motivo").agg(F.sum(COPIES).alias("_n"))
     grouped = per_reason.groupBy(F.lower("motivo").alias("clave")).agg(
         F.array_sort(F.collect_list("motivo")).alias("variantes"),
         F.sum("_n").cast("long").alias("filas"),

@@ -17,6 +17,7 @@ from cleanstar.operators import rows
 from cleanstar.operators.sequence import COPIES, expand_copies
 from cleanstar.plans import rescheduling as job
 from cleanstar.plans import rescheduling_queries as rq
+from cleanstar.session import materialize
 from cleanstar.sources import read_input
 
 MICROS_PER_DAY = 86_400_000_000
@@ -36,20 +37,25 @@ def _days_between(start: str, end: str):
     return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / MICROS_PER_DAY
 
 
-def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return job.weighted_extract(read_input(spark, data_dir, "historico_ot"))
+def _extract(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The weighted extract with its keys and ``columns`` only, read once by each report."""
+    return job.extract_rows(read_input(spark, data_dir, "historico_ot"), columns)
 
 
 def _run(spark: SparkSession, data_dir: str):
     history = read_input(spark, data_dir, "historico_ot")
     result = job.run_rescheduling(history, read_input(spark, data_dir, "orden_man"))
-    return result.imputed, result.dimension, result.fact
+    return result.dimension, result.fact
+
+
+def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted rows behind the fact, for reports that don't need their numbers."""
+    return job.loaded_rows(rq.imputed_rows(spark, data_dir), read_input(spark, data_dir, "orden_man"))
 
 
 def top_rescheduled_work_orders(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The work orders rescheduled most often, with their numbers."""
-    _, _, fact = _run(spark, data_dir)
-    counts = fact.groupBy("otm_id").agg(F.count(F.lit(1)).alias("reprogramaciones"))
+    counts = _loaded(spark, data_dir).groupBy("otm_id").agg(F.sum(COPIES).cast("long").alias("reprogramaciones"))
     best = counts.orderBy(F.col("reprogramaciones").desc(), F.col("otm_id").asc()).limit(top)
     master = read_input(spark, data_dir, "orden_man").select("otm_id", "otm_desc")
     named = best.join(master, "otm_id", "left")
@@ -59,15 +65,15 @@ def top_rescheduled_work_orders(spark: SparkSession, data_dir: str, top: int = 2
 
 def reschedulings_by_site_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reschedulings and rescheduled orders per site and month of the new start date."""
-    extract = _extract(spark, data_dir).where(F.col("fecha_inicio").isNotNull())
+    extract = _extract(spark, data_dir, "nombre_faena").where(F.col("fecha_inicio").isNotNull())
     return extract.groupBy("nombre_faena", month_start(F.col("fecha_inicio")).alias("mes")).agg(
-        F.sum(COPIES).cast("long").alias("reprogramaciones"), F.count_distinct("otm_desc").alias("ordenes")
+        F.sum(COPIES).cast("long").alias("reprogramaciones"),F.count_distinct("otm_desc").alias("ordenes")
     )
 
 
 def approx_distinct_orders_by_site_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like reschedulings_by_site_month, with the distinct orders estimated by HyperLogLog++."""
-    extract = _extract(spark, data_dir).where(F.col("fecha_inicio").isNotNull())
+    extract = _extract(spark, data_dir, "nombre_faena").where(F.col("fecha_inicio").isNotNull())
     return extract.groupBy("nombre_faena", month_start(F.col("fecha_inicio")).alias("mes")).agg(
         F.sum(COPIES).cast("long").alias("filas"),
         F.approx_count_distinct("otm_desc", rsd=DISTINCT_RSD).cast("double").alias("ordenes_aprox"),
@@ -76,7 +82,7 @@ def approx_distinct_orders_by_site_month(spark: SparkSession, data_dir: str) ->
 
 def approx_reschedule_quantiles_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: work orders, and approximate median and 90th percentile of reschedulings per order."""
-    extract = _extract(spark, data_dir).where(F.col("nombre_faena").isNotNull())
+    extract = _extract(spark, data_dir, "nombre_faena").where(F.col("nombre_faena").isNotNull())
     per_order = extract.groupBy("nombre_faena", "otm_desc").agg(F.sum(COPIES).alias("x"))
     q = F.percentile_approx("x", [0.5, 0.9], QUANTILE_ACCURACY)
     out = per_order.groupBy("nombre_faena").agg(F.count(F.lit(1)).alias("ordenes"), q.alias("_q"))
@@ -91,7 +97,7 @@ def approx_frequent_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass with a frequent-items sketch: every reason with 1% of the rows is reported,
     and none under 0.5% can be.
     """
-    observed = rq.imputed_rows(spark, data_dir).where(F.col("fuente") == job.OBSERVED).select("motivo", COPIES)
+    observed = job.observed_reasons(read_input(spark, data_dir, "historico_ot"))
     top = F.expr(f"approx_top_k(motivo, {HEAVY_HITTERS}, {HEAVY_HITTER_COUNTERS})").alias("top")
     found = expand_copies(observed, COPIES).agg(top, F.count("motivo").alias("n"))
     heavy = found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("n") * HEAVY_HITTER_SHARE)
@@ -100,7 +106,7 @@ def approx_frequent_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_share_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each reason within each site, after cleaning and imputation."""
-    imputed = rows.require_present(rq.imputed_rows(spark, data_dir), ["motivo"])
+    imputed = rows.require_present(rq.imputed_rows(spark, data_dir, "nombre_faena"), ["motivo"])
     counts = imputed.groupBy("nombre_faena", "motivo").agg(F.sum(COPIES).cast("long").alias("filas"))
     totals = counts.groupBy(F.col("nombre_faena").alias("_site")).agg(F.sum("filas").alias("_total"))
     shared = counts.join(totals, F.col("nombre_faena").eqNullSafe(F.col("_site")))
@@ -112,8 +118,9 @@ def equipment_reschedule_ranking(spark: SparkSession, data_dir: str) -> DataFram
 
     The rank window runs over the distinct counts of a site, not over its equipment.
     """
-    extract = _extract(spark, data_dir).where(F.col("equipo_desc").isNotNull())
+    extract = _extract(spark, data_dir, "nombre_faena", "equipo_desc").where(F.col("equipo_desc").isNotNull())
     counts = extract.groupBy("nombre_faena", "equipo_desc").agg(F.sum(COPIES).cast("long").alias("reprogramaciones"))
+    counts = materialize(counts)
     levels = counts.select(F.col("nombre_faena").alias("_site"), F.col("reprogramaciones").alias("_n")).distinct()
     ranked = levels.withColumn(
         "rango", F.dense_rank().over(Window.partitionBy("_site").orderBy(F.col("_n").desc())).cast("int")
@@ -125,7 +132,8 @@ def equipment_reschedule_ranking(spark: SparkSession, data_dir: str) -> DataFram
 
 def reschedule_delay_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from the original planned date to the new start, per activity: mean and largest."""
-    extract = rows.require_present(_extract(spark, data_dir), ["actividad", "fecha_original", "fecha_inicio"])
+    extract = _extract(spark, data_dir, "actividad", "fecha_original")
+    extract = rows.require_present(extract, ["actividad", "fecha_original", "fecha_inicio"])
     delay = _days_between("fecha_original", "fecha_inicio")
     w = F.col(COPIES)
     out = extract.groupBy("actividad").agg(
@@ -142,7 +150,7 @@ def reschedule_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
     The previous row is found by an equi-join on (work order, number - 1): the key
     is unique, so a heavily rescheduled order spreads over many tasks.
     """
-    _, _, fact = _run(spark, data_dir)
+    _, fact = _run(spark, data_dir)
     prev = fact.select(
         F.col("otm_id").alias("_p_otm"),
         (F.col("n_reprogramacion") + 1).alias("_p_n"),
@@ -155,29 +163,24 @@ def reschedule_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def work_order_last_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest rescheduling of each loaded work order: start date and reason text."""
-    _, dim, fact = _run(spark, data_dir)
-    last = fact.groupBy("otm_id").agg(
-        F.max_by(F.struct("fecha_inicio", job.DIM_ID), "n_reprogramacion").alias("_last")
-    )
-    last = last.select("otm_id", F.col("_last.fecha_inicio").alias("ultima_fecha"), F.col(f"_last.{job.DIM_ID}").alias(job.DIM_ID))
-    named = last.join(dim, job.DIM_ID, "left")
-    return named.select("otm_id", "ultima_fecha", F.col(job.DIM_DESC).alias("ultimo_motivo"))
+    last = F.max_by(F.struct("fecha_inicio", "motivo"), job.occurrence_order()).alias("_last")
+    found = _loaded(spark, data_dir).groupBy("otm_id").agg(last)
+    return found.select("otm_id", F.col("_last.fecha_inicio").alias("ultima_fecha"), F.col("_last.motivo").alias("ultimo_motivo"))
 
 
 def reschedulings_per_work_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded work order: reschedulings, first and last start, distinct reasons."""
-    _, _, fact = _run(spark, data_dir)
-    return fact.groupBy("otm_id").agg(
-        F.count(F.lit(1)).alias("reprogramaciones"),
+    return _loaded(spark, data_dir).groupBy("otm_id").agg(
+        F.sum(COPIES).cast("long").alias("reprogramaciones"),
         F.min("fecha_inicio").alias("primera"),
         F.max("fecha_inicio").alias("ultima"),
-        F.count_distinct(job.DIM_ID).alias("motivos"),
+        F.count_distinct("motivo").alias("motivos"),
     )
 
 
 def rescheduling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with work-order number and reason text resolved."""
-    _, dim, fact = _run(spark, data_dir)
+    dim, fact = _run(spark, data_dir)
     master = read_input(spark, data_dir, "orden_man").select("otm_id", "otm_desc")
     out = fact.join(master, "otm_id").join(dim, job.DIM_ID)
     return out.select("otm_id", "otm_desc", "n_reprogramacion", "fecha_inicio", job.DIM_DESC)
@@ -198,16 +201,14 @@ def activity_reschedule_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def master_orders_never_rescheduled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master work orders without any loaded rescheduling."""
-    _, _, fact = _run(spark, data_dir)
-    loaded = fact.select(F.col("otm_id").alias("_id")).distinct()
+    loaded = _loaded(spark, data_dir).select(F.col("otm_id").alias("_id")).distinct()
     master = read_input(spark, data_dir, "orden_man")
     return master.join(loaded, master["otm_id"] == loaded["_id"], "left_anti").select("otm_id", "otm_desc")
 
 
 def work_order_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per master work order: loaded reschedulings next to its purchase-request lines."""
-    _, _, fact = _run(spark, data_dir)
-    resched = fact.groupBy(F.col("otm_id").alias("_rid")).agg(F.count(F.lit(1)).alias("_r"))
+    resched = _loaded(spark, data_dir).groupBy(F.col("otm_id").alias("_rid")).agg(F.sum(COPIES).alias("_r"))
     lines = read_input(spark, data_dir, "solicitud_items").where(F.col("numero_ot").isNotNull())
     per_number = lines.groupBy(F.col("numero_ot").alias("_num")).agg(F.count(F.lit(1)).alias("_l"))
     master = read_input(spark, data_dir, "orden_man")

@@ -11,7 +11,7 @@ from __future__ import annotations
 _WS = r"[\t-\r\x{1c}-\x{1f}\x{85}\pZ]"
 
 # Extract, cleaned reason, modes and imputation; the prefix of every statement below.
-_IMPUTED_CTES = rf"""
+IMPUTED_CTES = rf"""
 WITH ext AS (
     SELECT row_id, nombre_faena, codigo_interno AS equipo_desc, actividad, estado_actividad,
            fecha_original, numero_otm AS otm_desc, fecha_inicio,
@@ -76,49 +76,49 @@ fact AS (
 """
 
 HISTORY_EXTRACT_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT * FROM ext ORDER BY otm_desc, fecha_inicio ASC NULLS LAST, row_id
 """
 )
 
 REASON_IMPUTATION_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT row_id, otm_desc, actividad, estado_actividad, motivo, fuente FROM imp
 """
 )
 
 REASON_MODE_BY_ACTIVITY_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT k AS actividad, m AS modo, votos, total FROM ma
 """
 )
 
 REASON_MODE_BY_STATE_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT k AS estado_actividad, m AS modo, votos, total FROM me
 """
 )
 
 REASON_DIMENSION_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT * FROM dim
 """
 )
 
 RESCHEDULING_FACT_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT * FROM fact
 """
 )
 
 RESCHEDULING_LOAD_COUNTS_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT
     (SELECT count(*) FROM ext) AS extracted,
@@ -147,7 +147,7 @@ SELECT numero_otm, row_id, fecha_inicio, motivo_no_cumplimiento FROM (
 """
 
 IMPUTATION_COVERAGE_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT s.fuente, CAST(coalesce(count(imp.fuente), 0) AS BIGINT) AS filas
 FROM (VALUES ('observado'), ('actividad'), ('estado'), ('ninguno')) s(fuente)
@@ -156,14 +156,14 @@ LEFT JOIN imp ON imp.fuente = s.fuente GROUP BY s.fuente
 )
 
 UNIMPUTED_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT row_id, otm_desc, actividad, estado_actividad, fecha_inicio FROM imp WHERE fuente = 'ninguno'
 """
 )
 
 ORPHANS_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT row_id, otm_desc, fecha_inicio, motivo FROM imp
 WHERE motivo IS NOT NULL
@@ -172,7 +172,7 @@ WHERE motivo IS NOT NULL
 )
 
 REASON_CLEANING_YIELD_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT count(*) AS filas,
        count(motivo_reprogramacion_desc) AS crudos,
@@ -185,7 +185,7 @@ FROM imp
 )
 
 RESCHEDULINGS_BY_SITE_MONTH_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT nombre_faena, CAST(date_trunc('month', fecha_inicio) AS DATE) AS mes,
        count(*) AS reprogramaciones, count(DISTINCT otm_desc) AS ordenes
@@ -194,7 +194,7 @@ FROM ext WHERE fecha_inicio IS NOT NULL GROUP BY 1, 2
 )
 
 REASON_SHARE_BY_SITE_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT nombre_faena, motivo, filas, filas / sum(filas) OVER (PARTITION BY nombre_faena) AS share
 FROM (SELECT nombre_faena, motivo, count(*) AS filas FROM imp WHERE motivo IS NOT NULL GROUP BY 1, 2)
@@ -202,7 +202,7 @@ FROM (SELECT nombre_faena, motivo, count(*) AS filas FROM imp WHERE motivo IS NO
 )
 
 EQUIPMENT_RANKING_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT nombre_faena, equipo_desc, reprogramaciones,
        CAST(dense_rank() OVER (PARTITION BY nombre_faena ORDER BY reprogramaciones DESC) AS INTEGER) AS rango
@@ -212,7 +212,7 @@ FROM (SELECT nombre_faena, equipo_desc, count(*) AS reprogramaciones
 )
 
 DELAY_BY_ACTIVITY_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT actividad, count(*) AS filas,
        avg(epoch_us(fecha_inicio) - epoch_us(fecha_original)) / 86400000000.0 AS atraso_medio,
@@ -224,7 +224,7 @@ GROUP BY 1
 )
 
 GAP_DAYS_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT f.otm_id, f.n_reprogramacion,
        (epoch_us(f.fecha_inicio) - epoch_us(p.fecha_inicio)) / 86400000000.0 AS dias
@@ -233,7 +233,7 @@ FROM fact f LEFT JOIN fact p ON p.otm_id = f.otm_id AND p.n_reprogramacion = f.n
 )
 
 LAST_REASON_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT f.otm_id, f.fecha_inicio AS ultima_fecha, d.motivo_reprogramacion_desc AS ultimo_motivo
 FROM fact f JOIN dim d USING (motivo_reprogramacion_id)
@@ -242,7 +242,7 @@ QUALIFY f.n_reprogramacion = max(f.n_reprogramacion) OVER (PARTITION BY f.otm_id
 )
 
 PER_WORK_ORDER_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT otm_id, count(*) AS reprogramaciones, min(fecha_inicio) AS primera, max(fecha_inicio) AS ultima,
        count(DISTINCT motivo_reprogramacion_id) AS motivos
@@ -251,7 +251,7 @@ FROM fact GROUP BY 1
 )
 
 REPORT_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT f.otm_id, o.otm_desc, f.n_reprogramacion, f.fecha_inicio, d.motivo_reprogramacion_desc
 FROM fact f JOIN orden_man o USING (otm_id) JOIN dim d USING (motivo_reprogramacion_id)
@@ -259,7 +259,7 @@ FROM fact f JOIN orden_man o USING (otm_id) JOIN dim d USING (motivo_reprogramac
 )
 
 TOP_WORK_ORDERS_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, f.otm_id) AS INTEGER) AS rango, f.otm_id, o.otm_desc,
        n AS reprogramaciones
@@ -269,7 +269,7 @@ QUALIFY rango <= 20
 )
 
 ACTIVITY_PROFILE_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT actividad, count(*) AS filas, count(DISTINCT otm_desc) AS ordenes,
        count(*) FILTER (WHERE fuente IN ('actividad', 'estado')) AS imputadas,
@@ -279,14 +279,14 @@ FROM imp GROUP BY 1
 )
 
 NEVER_RESCHEDULED_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT otm_id, otm_desc FROM orden_man WHERE otm_id NOT IN (SELECT otm_id FROM fact)
 """
 )
 
 ACTIVITY_SUMMARY_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT o.otm_id, o.otm_desc, coalesce(r.n, 0) AS reprogramaciones, coalesce(l.n, 0) AS lineas_compra
 FROM orden_man o
@@ -305,7 +305,7 @@ FROM historico_ot WHERE fecha_inicio IS NOT NULL GROUP BY 1, 2 HAVING tardias >
 """
 
 REASON_TREND_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT CAST(date_trunc('month', fecha_inicio) AS DATE) AS mes, motivo, count(*) AS filas,
        count(*) FILTER (WHERE fuente IN ('actividad', 'estado')) AS imputadas
@@ -314,7 +314,7 @@ FROM imp WHERE motivo IS NOT NULL AND fecha_inicio IS NOT NULL GROUP BY 1, 2
 )
 
 DUPLICATE_MASTER_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT m.otm_desc, CAST(m.n AS INTEGER) AS n_ids, m.ids AS otm_ids, coalesce(r.n, 0) AS reprogramaciones
 FROM (SELECT otm_desc, count(*) AS n, list_sort(list(otm_id)) AS ids FROM orden_man
@@ -324,7 +324,7 @@ LEFT JOIN (SELECT otm_desc, count(*) AS n FROM imp WHERE motivo IS NOT NULL GROU
 )
 
 CASE_VARIANTS_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT lower(motivo) AS clave, list_sort(list(DISTINCT motivo)) AS variantes, count(*) AS filas
 FROM imp WHERE fuente = 'observado' GROUP BY 1 HAVING count(DISTINCT motivo) >= 2
@@ -342,7 +342,7 @@ FROM historico_ot WHERE numero_otm IS NULL OR NOT starts_with(numero_otm, 'M') G
 """
 
 DIMENSION_DIFF_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT coalesce(d.motivo_reprogramacion_desc, v.descripcion) AS descripcion,
        CASE WHEN v.descripcion IS NULL THEN 'nuevo'
@@ -356,7 +356,7 @@ FULL OUTER JOIN (SELECT motivo_reprogramacion_desc AS descripcion, min(motivo_re
 )
 
 DIMENSION_UPSERT_SQL = (
-    _IMPUTED_CTES
+    IMPUTED_CTES
     + """
 SELECT motivo_reprogramacion_id, motivo_reprogramacion_desc, false AS nuevo FROM motivo_vigente
 UNION ALL
