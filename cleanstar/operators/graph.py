@@ -33,38 +33,35 @@ from cleanstar.session import materialize
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of an undirected edge list; component = smallest node id.
 
-    Alternates two steps until the edges stop changing: every node ties its larger
-    neighbours to its smallest one, then ties its smaller neighbours and itself to it.
-    Paths at least halve with each pass, so long chains need few passes, and the number
-    of edges never grows. Null ends are left out; an edge from a node to itself only
-    names the node.
+    Alternates two steps until only stars are left: every node ties its larger neighbours
+    to its smallest one, then ties its smaller neighbours and itself to it. Paths at least
+    halve with each pass, so long chains need few passes, and the number of edges never
+    grows. Null ends are left out; an edge from a node to itself only names the node.
     """
-    ends = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna().distinct())
-    pairs = ends.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    pairs = materialize(pairs.distinct())
-    before = _fingerprint(pairs)
-    while before[0]:
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    ends = materialize(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    pairs = ends.where(F.col("a") != F.col("b"))
+    while not _only_stars(pairs):
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.join(lowest, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = materialize(large.distinct())
+        large = large.distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").select(
             F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b")
         )
         pairs = materialize(small.distinct())
-        after = _fingerprint(pairs)
-        if after == before:
-            break
-        before = after
     nodes = ends.select(F.col("a").alias("node")).unionByName(ends.select(F.col("b").alias("node"))).distinct()
     named = nodes.join(pairs, nodes["node"] == pairs["a"], "left")
     return named.select("node", F.coalesce(F.col("b"), F.col("node")).alias("component"))
 
 
-def _fingerprint(pairs: DataFrame) -> tuple:
-    """Number of distinct pairs and the combination of their hashes."""
-    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _only_stars(pairs: DataFrame) -> bool:
+    """Whether every larger end ``a`` has one smaller end ``b`` that is itself no larger end."""
+    ups = pairs.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    downs = pairs.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    roles = ups.unionByName(downs).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.where(F.col("up") + F.col("down") * F.least("up", F.lit(1)) > 1).agg(F.count(F.lit(1))).first()[0] == 0
 
 
 # Odd multiplier of the polynomial string hash (arithmetic modulo 2**64).
