@@ -9,8 +9,8 @@
    likelihood of the two sketches doesn't rule similarity out. That gives groups that
    hold every likely link, without listing pairs.
 4. Inside the groups, the full sets are compared exactly. A large group is cut into blocks
-   that are compared two at a time in separate tasks. Each task returns a spanning forest
-   of the links that it confirmed, never more edges than documents.
+   that are compared two at a time in separate tasks. Each task ties the documents that its
+   confirmed links connect to the smallest of them, never more edges than documents.
 5. Connected components of the confirmed links give the result.
 
 With 32 bands of 4 registers, a pair at similarity 0.8 shares no bucket with a probability
@@ -151,7 +151,7 @@ def likely_links(classes: DataFrame) -> DataFrame:
 
 
 def _forest(ids: list, sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple]:
-    """Links that span the components of all pairs of sets with 100 * shared >= percent * all.
+    """(id, smallest id) of the components of all pairs of sets with 100 * shared >= percent * all.
 
     With two blocks, only pairs across them count; pairs inside one are compared elsewhere.
     """
@@ -183,6 +183,7 @@ def _forest(ids: list, sets: list[np.ndarray], block: np.ndarray, percent: int)
     index = {int(v): k for k, v in enumerate(left)}, {int(v): k for k, v in enumerate(right)}
     while waiting:
         todo = [waiting.pop()]
+        reached = list(todo)
         while todo:
             i = todo.pop()
             near = []
@@ -194,7 +195,9 @@ def _forest(ids: list, sets: list[np.ndarray], block: np.ndarray, percent: int)
                 if j in waiting:
                     waiting.remove(j)
                     todo.append(j)
-                    found.append((ids[i], ids[j]))
+                    reached.append(j)
+        least = min(ids[i] for i in reached)
+        found += [(ids[i], least) for i in reached if ids[i] != least]
     return found
 
 
