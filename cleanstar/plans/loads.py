@@ -18,7 +18,7 @@ from cleanstar.operators import dimensions
 from cleanstar.plans import purchases as pjob
 from cleanstar.plans import rescheduling as rjob
 from cleanstar.session import materialize, scratch_dir
-from cleanstar.sinks.publish import publish, read_published
+from cleanstar.sinks.publish import ChangedParts, publish, published_folders, read_published, read_published_unit
 from cleanstar.sources import read_input
 
 log = logging.getLogger(__name__)
@@ -27,9 +27,12 @@ REASON_TABLE = "motivo_reprogramacion"
 FACT_TABLE = "reprogramacion_otm"
 REASON_CATALOG_TABLE = "motivo_compra"
 ITEM_CATALOG_TABLE = "item"
+PURCHASE_FACT_TABLE = "solicitud_compra"
 
 FACT_KEY = ["otm_id", "n_reprogramacion"]
 FACT_VALUES = ["fecha_inicio", "motivo_reprogramacion_id"]
+# Parts of a merged fact, by hash of the work order. Only changed parts are written again.
+FACT_PARTS = 64
 
 
 @dataclass
@@ -62,9 +65,38 @@ def load_purchases(spark: SparkSession, data_dir: str, target_root: str) -> Load
 
 
 def published_catalogs(spark: SparkSession, root: str) -> DataFrame:
-    return pjob.catalogs_long(
-        read_published(spark, root, REASON_CATALOG_TABLE), read_published(spark, root, ITEM_CATALOG_TABLE)
+    return pjob.catalogs_long(*read_published_unit(spark, root, [REASON_CATALOG_TABLE, ITEM_CATALOG_TABLE]))
+
+
+def purchase_fact(lines: DataFrame, work_orders: DataFrame, vocab: pjob.Vocabularies, catalogs: list[DataFrame]) -> DataFrame:
+    """One row per purchase line and matching work order, with the ids of its two concepts.
+
+    Copies of a line count once. A line without a known work order keeps one row. ``catalogs``
+    are the reason and the item catalog.
+    """
+    fact = pjob.tag_concepts(lines.dropDuplicates(["solicitud_item_id"]), vocab)
+    sides = (
+        (catalogs[0], pjob.REASON_CATALOG_DESC, pjob.REASON_CONCEPT, "motivo_compra_id"),
+        (catalogs[1], pjob.ITEM_CATALOG_DESC, pjob.ITEM_CONCEPT, "item_id"),
     )
+    for catalog, desc, concept, id_col in sides:
+        ids = catalog.select(F.col(desc).alias("_desc"), F.col("id").alias(id_col))
+        fact = fact.join(ids, fact[concept] == ids["_desc"], "left").drop("_desc")
+    orders = work_orders.where(F.col("otm_desc").isNotNull()).select("otm_id", "otm_desc").distinct()
+    fact = fact.join(orders, fact["numero_ot"] == orders["otm_desc"], "left")
+    return fact.select("solicitud_item_id", "otm_id", "fecha_solicitud", "motivo_compra_id", "item_id", "cantidad")
+
+
+def purchase_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both purchase catalogs and the purchase fact into a new target folder; returns the published fact."""
+    root = scratch_dir(spark, "purchase-fact")
+    lines = read_input(spark, data_dir, "solicitud_items")
+    vocab = pjob.load_vocabularies(read_input(spark, data_dir, "terminos"), read_input(spark, data_dir, "abreviaturas"))
+    result = pjob.run_purchases(lines, vocab)
+    catalogs = [materialize(result.reason_catalog), materialize(result.item_catalog)]
+    fact = purchase_fact(lines, read_input(spark, data_dir, "orden_man"), vocab, catalogs)
+    publish(spark, root, {REASON_CATALOG_TABLE: catalogs[0], ITEM_CATALOG_TABLE: catalogs[1], PURCHASE_FACT_TABLE: fact})
+    return read_published(spark, root, PURCHASE_FACT_TABLE)
 
 
 def rescheduling_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +162,13 @@ def run_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return rjob.reason_dimension(rjob.weighted_imputation(rjob.weighted_extract(history, rjob.IMPUTATION_COLUMNS)))
 
 
+def reason_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run's reasons with ids by first appearance, published to a new target folder and read back."""
+    root = scratch_dir(spark, "reason-dimension")
+    publish(spark, root, {REASON_TABLE: run_dimension(spark, data_dir)})
+    return read_published(spark, root, REASON_TABLE)
+
+
 def reason_dimension_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """This run's reasons against the loaded dimension: new, retired and kept."""
     run = run_dimension(spark, data_dir).select(
@@ -150,10 +189,17 @@ def reason_dimension_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reason_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge this run's reasons into the loaded dimension: existing ids kept, new ones appended."""
+    """Append this run's new reasons to a target table that holds the loaded dimension.
+
+    Returns the target table, with ``nuevo`` true for the appended rows.
+    """
     existing = read_input(spark, data_dir, "motivo_vigente")
-    _, merged = dimensions.upsert_dimension(existing, run_dimension(spark, data_dir), rjob.DIM_ID, rjob.DIM_DESC)
-    return merged
+    target = scratch_dir(spark, "reason-upsert")
+    existing.write.parquet(target)
+    last = existing.agg(F.coalesce(F.max(rjob.DIM_ID), F.lit(0))).first()[0]
+    append_new_reasons(spark, existing, run_dimension(spark, data_dir), target)
+    merged = spark.read.schema(existing.schema).parquet(target)
+    return merged.select(rjob.DIM_ID, rjob.DIM_DESC, (F.col(rjob.DIM_ID) > last).alias("nuevo"))
 
 
 def append_new_reasons(spark: SparkSession, existing: DataFrame, incoming: DataFrame, target_path: str) -> DataFrame:
@@ -188,27 +234,41 @@ def fact_changes(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 def merge_fact(spark: SparkSession, root: str, incoming: DataFrame, dimension: DataFrame) -> dict[str, int]:
     """Bring the published fact up to date with ``incoming`` by keyed merge.
 
-    The dimension of the same run is published with it. Parquet files cannot update
-    rows in place, so the merged table is written as a new version; the diff counts
-    say what a row-level MERGE would insert, update, delete and keep.
+    The dimension of the same run is published with it. The fact is kept in FACT_PARTS
+    parts by work order, and only parts with an inserted, updated or deleted row are
+    written again. Returns the number of rows inserted, updated, deleted and kept.
     """
     existing = read_published(spark, root, FACT_TABLE)
+    folders = published_folders(spark, root, [FACT_TABLE]) if existing is not None else None
+    kept = folders[FACT_TABLE] if folders else []
+    in_parts = all("/part=" in folder for folder in kept)
     if existing is None:
         existing = spark.createDataFrame([], incoming.schema)
-    changes = materialize(fact_changes(existing, incoming))
-    counts = {r["accion"]: r["n"] for r in changes.groupBy("accion").agg(F.count(F.lit(1)).alias("n")).collect()}
-    merged = changes.where(F.col("accion") != "delete").select(*incoming.columns)
-    publish(spark, root, {REASON_TABLE: dimension, FACT_TABLE: merged})
+    part = F.pmod(F.xxhash64("otm_id"), F.lit(FACT_PARTS)).cast("int")
+    changes = materialize(fact_changes(existing, incoming).withColumn("part", part))
+    tally = changes.groupBy("part", "accion").agg(F.count(F.lit(1)).alias("n")).collect()  # at most 4 rows a part
+    counts: dict[str, int] = {}
+    for row in tally:
+        counts[row["accion"]] = counts.get(row["accion"], 0) + row["n"]
+    changed = {r["part"] for r in tally if r["accion"] != "keep" or not in_parts}
+    written = sorted(changed & {r["part"] for r in tally if r["accion"] != "delete"})
+    kept = [f for f in kept if in_parts and int(f.rsplit("=", 1)[1]) not in changed]
+    rows = changes.where((F.col("accion") != "delete") & F.col("part").isin(written)).select(*incoming.columns, "part")
+    publish(spark, root, {REASON_TABLE: dimension, FACT_TABLE: ChangedParts(rows, written, kept)})
     return counts
 
 
 def rescheduling_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the run's fact into a target holding an earlier, different fact; returns the final table."""
+    """Catch up a target with the history's last day of arrivals; returns the merged fact.
+
+    The target first gets the fact as it stood before that day, then the whole history's
+    fact is merged into it.
+    """
     root = scratch_dir(spark, "fact-merge")
     history = read_input(spark, data_dir, "historico_ot")
     work_orders = read_input(spark, data_dir, "orden_man")
-    result = rjob.run_rescheduling(history, work_orders)
-    fact = materialize(result.fact)
-    merge_fact(spark, root, fact, result.dimension)
-    merge_fact(spark, root, fact, result.dimension)
+    last_day = history.agg(F.date_trunc("day", F.max("cargado_en")).cast("timestamp_ntz")).first()[0]
+    for arrived in (history.where(F.col("cargado_en") < F.lit(last_day).cast("timestamp_ntz")), history):
+        result = rjob.run_rescheduling(arrived, work_orders)
+        merge_fact(spark, root, result.fact, result.dimension)
     return read_published(spark, root, FACT_TABLE)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanstar.functions.text import SPACE_RUN_RE, strip
@@ -78,3 +78,44 @@ def learned_reason_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = data.where(F.col("motivo_limpio").isNull()).dropDuplicates(["row_id"])
     predicted = classify.predict_backoff(missing, model, "motivo_predicho", "confianza")
     return predicted.select("row_id", "motivo_predicho", F.col("confianza").cast("double"))
+
+
+def held_out_modes(observed: DataFrame, level: str, out: str) -> DataFrame:
+    """(row_id, level, out): the mode of each row's group without the votes of that row_id.
+
+    ``observed`` has row_id, ``level``, ``motivo_limpio`` and copies. Null groups are left out.
+    A row takes votes from few reasons, so the group's leading reasons and the row's own
+    ones are enough to find the new mode; no group is gathered.
+    """
+    own = observed.where(F.col(level).isNotNull()).groupBy("row_id", level, "motivo_limpio").agg(F.sum(COPIES).alias("_own"))
+    own = materialize(own)
+    votes = own.groupBy(level, "motivo_limpio").agg(F.sum("_own").alias("_votes"))
+    # One more leading reason than any row can take votes from.
+    touched = own.groupBy("row_id", level).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    rank = F.row_number().over(Window.partitionBy(level).orderBy(F.col("_votes").desc(), "motivo_limpio"))
+    standing = lambda count: F.struct((-count).alias("neg"), F.col("motivo_limpio").alias("motivo"))
+    leaders = votes.withColumn("_rank", rank).where(F.col("_rank") <= touched + 1)
+    leaders = leaders.groupBy(F.col(level).alias("_level")).agg(F.sort_array(F.collect_list(standing(F.col("_votes")))).alias("_top"))
+    left = F.col("_votes") - F.col("_own")
+    mine = own.join(votes, [level, "motivo_limpio"]).groupBy("row_id", level).agg(
+        F.min(F.when(left > 0, standing(left))).alias("_mine"), F.collect_set("motivo_limpio").alias("_reasons")
+    )
+    joined = mine.join(leaders, mine[level] == leaders["_level"])
+    others = F.filter("_top", lambda s: ~F.array_contains(F.col("_reasons"), s["motivo"]))
+    best = F.least(F.col("_mine"), F.get(others, F.lit(0)))
+    return joined.select("row_id", level, best["motivo"].alias(out))
+
+
+def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the imputation rule gives an observed reason back when that row's reason is hidden."""
+    extract = job.extract_rows(read_input(spark, data_dir, "historico_ot"), job.IMPUTATION_COLUMNS)
+    observed = materialize(extract.where(F.col("motivo_limpio").isNotNull()))
+    tested, source, guess = observed, F.lit(job.NO_REASON), F.lit(None).cast("string")
+    for level, label in reversed(job.IMPUTATION_LEVELS):
+        mode = f"_{level}_mode"
+        tested = tested.join(held_out_modes(observed, level, mode), ["row_id", level], "left")
+        source = F.when(F.col(mode).isNotNull(), label).otherwise(source)
+        guess = F.coalesce(F.col(mode), guess)
+    right = F.when(guess == F.col("motivo_limpio"), F.col(COPIES)).otherwise(0)
+    counts = tested.groupBy("actividad", source.alias("fuente"))
+    return counts.agg(F.sum(COPIES).cast("long").alias("filas"), F.sum(right).cast("long").alias("aciertos"))

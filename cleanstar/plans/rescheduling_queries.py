@@ -81,11 +81,6 @@ def reason_mode_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.reason_modes(extract, "estado_actividad")
 
 
-def reason_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reason dimension of a run: distinct reasons, ids by first appearance."""
-    return job.reason_dimension(imputed_rows(spark, data_dir))
-
-
 def rescheduling_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered rescheduling fact of a run (computed, not written)."""
     return job.run_rescheduling(_history(spark, data_dir), _work_orders(spark, data_dir)).fact

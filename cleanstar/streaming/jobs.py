@@ -23,7 +23,7 @@ from cleanstar.operators import dimensions
 from cleanstar.plans import purchases as pjob
 from cleanstar.plans import rescheduling as rjob
 from cleanstar.schemas import HISTORY, PURCHASE_LINES
-from cleanstar.sinks.publish import publish, read_published
+from cleanstar.sinks.publish import publish, read_published, read_published_unit
 from cleanstar.sources import read_input
 from cleanstar.sources.tables import table_path
 
@@ -245,7 +245,7 @@ def streaming_purchase_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         purchase_catalog_stream(spark, _table_files(data_dir, "solicitud_items"), vocab, target, checkpoint)
     return pjob.catalogs_long(
-        read_published(spark, target, pjob.REASON_CATALOG), read_published(spark, target, pjob.ITEM_CATALOG)
+        *read_published_unit(spark, target, [pjob.REASON_CATALOG, pjob.ITEM_CATALOG])
     )
 
 

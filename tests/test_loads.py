@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cleanstar.plans import loads, purchase_queries, rescheduling_queries
@@ -104,3 +106,68 @@ def test_dimension_upsert_keeps_ids_and_is_idempotent(spark, sf001):
     run = loads.run_dimension(spark, sf001)
     loads.append_new_reasons(spark, spark.read.parquet(target), run, target)
     assert loads.append_new_reasons(spark, spark.read.parquet(target), run, target).count() == 0
+
+
+def test_a_unit_is_read_from_one_version(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-publish-")
+    one = spark.createDataFrame([(1,)], "id long")
+    two = spark.createDataFrame([(2,)], "id long")
+    pub.publish(spark, root, {"t1": one, "t2": one})
+    folders = pub.published_folders(spark, root, ["t1", "t2"])
+    # Another run publishes between the lookup and the reads.
+    pub.publish(spark, root, {"t1": two, "t2": two})
+    monkeypatch.setattr(pub, "published_folders", lambda *_: folders)
+    assert [t.first()[0] for t in pub.read_published_unit(spark, root, ["t1", "t2"])] == [1, 1]
+
+
+def test_a_run_stopped_between_writes_publishes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="run-publish-")
+    good = spark.createDataFrame([(1,)], "id long")
+    failing = good.select(F.raise_error(F.lit("stopped for the test")).cast("long").alias("id"))
+    pub.publish(spark, root, {"t1": good, "t2": good})
+    with pytest.raises(Exception, match="stopped for the test"):
+        pub.publish(spark, root, {"t1": good.select((F.col("id") + 1).alias("id")), "t2": failing})
+    assert [t.first()[0] for t in pub.read_published_unit(spark, root, ["t1", "t2"])] == [1, 1]
+
+
+def test_merge_writes_only_changed_parts(spark):
+    root = tempfile.mkdtemp(prefix="run-merge-")
+    dim = spark.createDataFrame([(1, "Clima")], "motivo_reprogramacion_id long, motivo_reprogramacion_desc string")
+    schema = "otm_id long, n_reprogramacion int, fecha_inicio timestamp_ntz, motivo_reprogramacion_id long"
+    fact = spark.createDataFrame([(i, 1, None, 1) for i in range(200)], schema)
+    loads.merge_fact(spark, root, fact, dim)
+    before = set(pub.published_folders(spark, root, [loads.FACT_TABLE])[loads.FACT_TABLE])
+    changed = fact.where("otm_id <> 7").withColumn("motivo_reprogramacion_id", F.when(F.col("otm_id") == 8, 2).otherwise(1).cast("long"))
+    assert loads.merge_fact(spark, root, changed, dim) == {"keep": 198, "update": 1, "delete": 1}
+    after = set(pub.published_folders(spark, root, [loads.FACT_TABLE])[loads.FACT_TABLE])
+    assert 1 <= len(after - before) <= 2 and len(before & after) >= len(before) - 2
+    assert same(pub.read_published(spark, root, loads.FACT_TABLE), changed)
+    loads.merge_fact(spark, root, changed.limit(0), dim)
+    assert pub.read_published(spark, root, loads.FACT_TABLE).count() == 0
+    loads.merge_fact(spark, root, fact, dim)
+    assert same(pub.read_published(spark, root, loads.FACT_TABLE), fact)
+
+
+def test_catching_up_gives_the_whole_fact(spark, odd):
+    assert same(loads.rescheduling_fact_merge(spark, odd), rescheduling_queries.rescheduling_fact(spark, odd))
+
+
+def test_purchase_fact_has_every_line_and_known_ids(spark, odd):
+    fact = loads.purchase_fact_load(spark, odd).collect()
+    keys = [(r["solicitud_item_id"], r["otm_id"]) for r in fact]
+    assert len(keys) == len(set(keys))
+    tagged = {r["solicitud_item_id"]: r for r in purchase_queries.tag_purchase_lines(spark, odd).collect()}
+    assert {k for k, _ in keys} == set(tagged)
+    names = {(r["catalogo"], r["id"]): r["descripcion"] for r in purchase_queries.purchase_catalogs(spark, odd).collect()}
+    for row in fact:
+        line = tagged[row["solicitud_item_id"]]
+        assert names.get(("motivo_compra", row["motivo_compra_id"])) == line["motivo_compra_limpio"]
+        assert names.get(("item", row["item_id"])) == line["item_limpio"]
+    orders = defaultdict(set)
+    for row in spark.read.parquet(os.path.join(odd, "orden_man.parquet")).collect():
+        orders[row["otm_desc"]].add(row["otm_id"])
+    wanted = set()
+    for row in spark.read.parquet(os.path.join(odd, "solicitud_items.parquet")).collect():
+        ids = orders[row["numero_ot"]] if row["numero_ot"] is not None else set()
+        wanted |= {(row["solicitud_item_id"], i) for i in ids or {None}}
+    assert set(keys) == wanted

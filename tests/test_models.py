@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
 from cleanstar.operators import classify, graph, impute
@@ -113,3 +115,28 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(299).selectExpr("299 - id as src", "298 - id as dst").union(spark.createDataFrame([(900, 900)]))
     got = {r[0]: r[1] for r in graph.connected_components(edges).collect()}
     assert got == {**dict.fromkeys(range(300), 0), 900: 900}
+
+
+def test_imputation_backtest_hides_each_row(spark, odd):
+    from cleanstar.plans.rescheduling_queries import reason_imputation
+
+    rows = [r for r in reason_imputation(spark, odd).collect() if r["fuente"] == "observado"]
+    groups = defaultdict(Counter)
+    for row in rows:
+        for level in ("actividad", "estado_actividad"):
+            groups[level, row[level]][row["motivo"]] += 1
+            groups[level, row[level], row["row_id"]][row["motivo"]] += 1
+    wanted = Counter()
+    for row in rows:
+        guess, source = None, "ninguno"
+        for level, label in (("estado_actividad", "estado"), ("actividad", "actividad")):
+            votes = groups[level, row[level]] - groups[level, row[level], row["row_id"]]
+            if row[level] is not None and votes:
+                guess, source = min(votes, key=lambda m: (-votes[m], m)), label
+        wanted[row["actividad"], source, "filas"] += 1
+        wanted[row["actividad"], source, "aciertos"] += guess == row["motivo"]
+    got = Counter()
+    for r in rm.imputation_backtest(spark, odd).collect():
+        got[r["actividad"], r["fuente"], "filas"] = r["filas"]
+        got[r["actividad"], r["fuente"], "aciertos"] = r["aciertos"]
+    assert got == wanted

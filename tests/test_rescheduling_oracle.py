@@ -18,7 +18,7 @@ CASES = [
     (q.reason_imputation, sql.REASON_IMPUTATION_SQL, False),
     (q.reason_mode_by_activity, sql.REASON_MODE_BY_ACTIVITY_SQL, False),
     (q.reason_mode_by_state, sql.REASON_MODE_BY_STATE_SQL, False),
-    (q.reason_dimension_load, sql.REASON_DIMENSION_SQL, False),
+    (loads.reason_dimension_load, sql.REASON_DIMENSION_SQL, False),
     (q.rescheduling_fact, sql.RESCHEDULING_FACT_SQL, False),
     (q.rescheduling_load_counts, sql.RESCHEDULING_LOAD_COUNTS_SQL, False),
     (q.work_order_occurrences, sql.WORK_ORDER_OCCURRENCES_SQL, False),
