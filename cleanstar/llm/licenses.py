@@ -1,40 +1,120 @@
 """Licence scan of source trees: similarity to templates, then inheritance from directories.
 
-Every line of a file is compared with licence templates by the cosine of sparse TF-IDF
-word vectors, so that a notice inside a long file weighs as much as one in a file by
-itself. A line can only reach the least cosine if it has one of a template's heaviest
-words, so only such lines are weighed at all. The best template of all lines is the file's
-own licence. A file without one takes the licence of the nearest directory above it, or its
-own, that has a licence file.
+Passages of a file are compared with licence templates by the cosine of sparse TF-IDF
+word vectors. The templates are full licence texts, standard headers, short notices, SPDX
+lines and names. A
+file's passages are its lines.
+
+A passage can only reach the least cosine if it has one of a template's heaviest words, so
+only such passages are weighed at all. A short template also needs its numbers in the
+passage, which tells versions apart. The best template of all passages is the file's own
+licence; one that names only a family (GPL without a version) counts if there is no other.
+A file without one takes the licence of the nearest directory above it, or its own, that has
+a licence file.
 
 Only joins, aggregations and built-in expressions are used. Null texts have no licence of
-their own, and null paths inherit none. Ties go to the first licence by name. Rows that
-share a path get the same licence.
+their own, and null paths inherit none. Ties go to the longest template, then to the first
+licence by name. Rows that share a path get the same licence.
 """
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cleanstar.llm.phrase_index import fold_case, raw_words
+from cleanstar.llm.phrase_index import SEPARATORS, fold_case, raw_words
 from cleanstar.session import materialize
 
-# Usual notices by licence.
+# Usual short notices by licence.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
+    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3",
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+    "BSD-2-Clause": "Licensed under the BSD 2-Clause License",
+    "BSD-3-Clause": "Licensed under the BSD 3-Clause License",
+    "CC-BY-4.0": "Licensed under CC BY 4.0",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
+    "CC0-1.0": "Licensed under CC0 1.0",
+    "GPL-2.0": "Licensed under the GNU General Public License, version 2",
+    "GPL-3.0": "Licensed under the GNU General Public License, version 3",
+    "ISC": "Licensed under the ISC License",
+    "LGPL-2.0": "Licensed under the GNU Library General Public License, version 2",
+    "LGPL-2.1": "Licensed under the GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
+    "MIT": "Licensed under the MIT License",
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0",
+}
+# Names of licence families; they don't say which version or variant applies.
+FAMILIES = {
+    "AGPL": ["GNU Affero General Public License"],
+    "BSD": [
+        "BSD License",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met",
+    ],
+    "GPL": ["GNU General Public License"],
+    "LGPL": ["GNU Lesser General Public License"],
+}
+_GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+    "the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+)
+_GNU = {
+    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
+_CC = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+# Headers and first lines of licence texts.
+HEADERS = {
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    ],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc."],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy"],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ],
 }
 MIN_COSINE = 0.7
+# Numbers in templates of up to this many words are versions; full texts have others too.
+NOTICE_WORDS = 100
 # Names of files that license their directory.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
 
+def _usual_templates() -> list[tuple[str, str]]:
+    found = [(license, text) for license, texts in [*HEADERS.items(), *FAMILIES.items()] for text in texts]
+    for license, notice in NOTICES.items():
+        name = re.sub("^Licensed under (the )?", "", notice)
+        found += [(license, notice), (license, name), (license, f"SPDX-License-Identifier: {license}")]
+        if license.startswith("CC-"):
+            terms = "-".join(_CC[part] for part in license.split("-")[1:-1])
+            found += [(license, f"{terms} 4.0 International"), (license, f"Creative Commons {terms} 4.0 International")]
+    found += [(license, _GNU_HEADER.format(name=name, version=version)) for license, (name, version) in _GNU.items()]
+    texts = resources.files("cleanstar.llm").joinpath("license_texts").iterdir()
+    return found + [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in texts]
+
+
 def notice_templates(spark: SparkSession, notices: dict[str, str] | None = None) -> DataFrame:
-    """(license, text) templates."""
-    return spark.createDataFrame(sorted((notices or NOTICES).items()), "license string, text string")
+    """(license, text) templates: the usual ones, or only ``notices``."""
+    return spark.createDataFrame(sorted(notices.items() if notices else _usual_templates()), "license string, text string")
 
 
 def _term_counts(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
@@ -43,20 +123,22 @@ def _term_counts(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
 
 
 def template_vectors(templates: DataFrame, files: DataFrame, min_cosine: float) -> DataFrame:
-    """(license, term, idf, unit, needed): unit-length vectors of (license, text) templates.
+    """(license, template, term, idf, unit, needed): unit-length vectors of (license, text) templates.
 
-    A term weighs by how rare it is in ``files``. A text that has none of a template's
-    ``needed`` terms, the rarest ones, stays below ``min_cosine``.
+    A term weighs by how rare it is in ``files`` and the templates. A text that has none of
+    a template's ``needed`` terms, the rarest ones, stays below ``min_cosine``.
     """
-    counts = materialize(_term_counts(templates, ["license"], "text"))
+    named = templates.select("license", F.xxhash64("text").alias("template"), "text")
+    counts = materialize(_term_counts(named, ["license", "template"], "text"))
     words = files.select(F.explode(raw_words(F.col("text"))).alias("_word"))
-    used = counts.select("term").distinct()
+    used = counts.groupBy("term").agg(F.sum("tf").alias("_own"))
     found = words.join(used, fold_case(F.col("_word")) == F.col("term")).groupBy("term").agg(F.count(F.lit(1)).alias("_in"))
-    weighed = counts.join(found, "term", "left").withColumn("idf", _rarity(files.count(), F.coalesce("_in", F.lit(0))))
-    own = Window.partitionBy("license")
+    rarity = _rarity(files.count(), F.coalesce("_in", F.lit(0)) + F.col("_own"))
+    weighed = counts.join(used, "term").join(found, "term", "left").withColumn("idf", rarity)
+    own = Window.partitionBy("license", "template")
     weight = F.col("tf") * F.col("idf")
-    units = weighed.select("license", "term", "idf", weight.alias("_w"), F.sum(weight * weight).over(own).alias("_square"))
-    units = units.select("license", "term", "idf", (F.col("_w") / F.sqrt("_square")).alias("unit"))
+    units = weighed.select("license", "template", "term", "idf", weight.alias("_w"), F.sum(weight * weight).over(own).alias("_square"))
+    units = units.select("license", "template", "term", "idf", (F.col("_w") / F.sqrt("_square")).alias("unit"))
     # The square length of this term and all lighter ones; the terms after it can't do without it.
     rest = F.sum(F.col("unit") * F.col("unit")).over(own.orderBy("unit", F.desc("term")))
     return materialize(units.withColumn("needed", rest >= min_cosine * min_cosine - 1e-9))
@@ -66,25 +148,38 @@ def _rarity(files: int, occurrences: Column) -> Column:
     return F.log(1 + (F.lit(files) + 1) / (occurrences + 1))
 
 
+def _passages(files: DataFrame, needed: list[str]) -> DataFrame:
+    """(path, passage, text) of the passages with one of the ``needed`` words."""
+    heavy = F.array(*[F.lit(term) for term in needed]).cast("array<string>")
+    has_heavy = lambda text: F.arrays_overlap(F.split(F.lower(text), SEPARATORS), heavy)
+    likely = files.where(F.col("path").isNotNull() & has_heavy(F.col("text"))).select("path", "text")
+    passages = likely.select("path", F.explode(F.split("text", "\n")).alias("text")).where(has_heavy(F.col("text")))
+    return materialize(passages.select("path", F.xxhash64("text").alias("passage"), "text").dropDuplicates(["path", "passage"]))
+
+
 def own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(path, license, cosine) for each path of ``files`` (path, text) with a line like a template.
+    """(path, license, cosine) for each path of ``files`` (path, text) with a passage like a template.
 
     Words that no template has count as if no file had them either.
     """
     vectors = template_vectors(templates, files, min_cosine)
-    needed = materialize(vectors.where("needed").select(F.col("term").alias("_needed")).distinct())
-    lines = files.where(F.col("path").isNotNull()).select("path", F.explode(F.split("text", "\n")).alias("line"))
-    marked = lines.select("path", "line", F.explode(raw_words(F.col("line"))).alias("_word"))
-    notices = marked.join(needed, fold_case(F.col("_word")) == F.col("_needed"), "left_semi").select("path", "line")
-    counts = _term_counts(materialize(notices.distinct()), ["path", "line"], "line")
+    # The templates are few, so their words fit the plan.
+    needed = sorted(r["term"] for r in vectors.where("needed").select("term").distinct().collect())
+    counts = _term_counts(_passages(files, needed), ["path", "passage"], "text")
     known = vectors.select("term", "idf").distinct()
     weighed = counts.join(known, "term", "left")
-    weighed = weighed.withColumn("w", F.col("tf") * F.coalesce("idf", _rarity(files.count(), F.lit(0))))
-    length = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    products = weighed.join(vectors.select("license", "term", "unit"), "term").groupBy("path", "line", "license")
-    cosines = products.agg(F.sum(F.col("w") * F.col("unit")).alias("product")).join(length, ["path", "line"])
-    cosines = cosines.withColumn("cosine", F.round(F.col("product") / F.col("length"), 6)).where(F.col("cosine") >= min_cosine)
-    best = cosines.groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best"))
+    weighed = materialize(weighed.withColumn("w", F.col("tf") * F.coalesce("idf", _rarity(files.count(), F.lit(0)))))
+    length = weighed.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    number = F.col("term").rlike("^[0-9]+$").cast("int")
+    sizes = templates.select(F.xxhash64("text").alias("template"), F.size(F.split("text", SEPARATORS)).alias("size")).distinct()
+    numbers = vectors.groupBy("template").agg(F.sum(number).alias("numbers")).join(sizes, "template")
+    products = weighed.join(vectors.select("license", "template", "term", "unit"), "term").groupBy("path", "passage", "license", "template")
+    products = products.agg(F.sum(F.col("w") * F.col("unit")).alias("product"), F.sum(number).alias("same"))
+    cosines = products.join(length, ["path", "passage"]).withColumn("cosine", F.round(F.col("product") / F.col("length"), 6))
+    alike = cosines.where(F.col("cosine") >= min_cosine).join(numbers, "template")
+    alike = alike.where((F.col("same") == F.col("numbers")) | (F.col("size") > NOTICE_WORDS))
+    order = F.struct(F.col("license").isin(*FAMILIES).alias("family"), (-F.col("cosine")).alias("c"), (-F.col("size")).alias("s"), "license")
+    best = alike.groupBy("path").agg(F.min(order).alias("best"))
     return best.select("path", F.col("best.license").alias("license"), (-F.col("best.c")).alias("cosine"))
 
 

@@ -247,3 +247,15 @@ def test_licenses_and_inheritance(spark):
         "a/LICENSE": ("MIT", None), "a/x.py": ("MIT", "a"), "a/b/c/y.py": ("GPL-3.0", None), "a/b/LICENSE.txt": ("Apache-2.0", None),
         "a/b/c/z.py": ("Apache-2.0", "a/b"), "ab/x.py": (None, None), "top.py": (None, None), None: (None, None),
     }
+
+
+def test_license_names_and_versions(spark):
+    # Made-up files of one line.
+    lines = [
+        ("MIT", "MIT License"), ("GPL", "GNU GENERAL PUBLIC LICENSE"), ("MIT", "// SPDX-License-Identifier: MIT"),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ]
+    df = spark.createDataFrame([(str(i), line) for i, (_, line) in enumerate(lines)], "path string, text string")
+    got = {r["path"]: r["license"] for r in licenses.own_licenses(df, licenses.notice_templates(spark)).collect()}
+    assert [got.get(str(i)) for i in range(len(lines))] == [name for name, _ in lines]
