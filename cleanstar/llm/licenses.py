@@ -2,8 +2,9 @@
 
 Passages of a file are compared with licence templates by the cosine of sparse TF-IDF
 word vectors. The templates are full licence texts, standard headers, short notices, SPDX
-lines and names. A
-file's passages are its lines.
+lines and names. A file's passages are the whole file, its lines, and runs of words: where
+the first words of a template occur, as many words as it has. Line breaks and comment
+marks don't matter to a run, so wrapped headers and notices inside longer lines count in full.
 
 A passage can only reach the least cosine if it has one of a template's heaviest words, so
 only such passages are weighed at all. A short template also needs its numbers in the
@@ -95,6 +96,10 @@ HEADERS = {
 MIN_COSINE = 0.7
 # Numbers in templates of up to this many words are versions; full texts have others too.
 NOTICE_WORDS = 100
+# Templates with fewer words are names, unless they say that something is licensed.
+NAME_WORDS = 9
+# First words of short notices, besides those of the templates.
+OPENINGS = ("released under", "distributed under", "available under")
 # Names of files that license their directory.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
@@ -148,12 +153,39 @@ def _rarity(files: int, occurrences: Column) -> Column:
     return F.log(1 + (F.lit(files) + 1) / (occurrences + 1))
 
 
-def _passages(files: DataFrame, needed: list[str]) -> DataFrame:
+def _openings(texts: list[str]) -> list[tuple[str, int, int]]:
+    """(first words, their number, words to take) of the runs to compare with the templates ``texts``."""
+    found = set()
+    for text in texts:
+        words = [w for w in re.split(SEPARATORS, text.lower()) if w]
+        # A name is a licence only as a line of its own; elsewhere it may be a mere mention.
+        if len(words) < NAME_WORDS and words[:1] not in (["licensed"], ["spdx"]):
+            continue
+        first = max(2, min(5, len(words) // 10))
+        found.add((" ".join(words[:first]), first, len(words)))
+        if words[:2] == ["licensed", "under"]:
+            found |= {(opening, 2, len(words)) for opening in OPENINGS}
+    return sorted(found)
+
+
+def _runs(words: Column, openings: list[tuple[str, int, int]]) -> Column:
+    """The runs of ``words`` that begin like a template, each as long as that template."""
+    known = F.array(*[F.struct(F.lit(o).alias("first"), F.lit(k).alias("k"), F.lit(n).alias("n")) for o, k, n in openings])
+    begins = sorted({o.split()[0] for o, _, _ in openings})
+    places = F.filter(F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1))), lambda i: F.get(words, i - 1).isin(begins))
+    alike = lambda i: F.filter(known, lambda o: F.array_join(F.slice(words, i, o["k"]), " ") == o["first"])
+    return F.flatten(F.transform(places, lambda i: F.transform(alike(i), lambda o: F.array_join(F.slice(words, i, o["n"]), " "))))
+
+
+def _passages(files: DataFrame, needed: list[str], openings: list[tuple[str, int, int]]) -> DataFrame:
     """(path, passage, text) of the passages with one of the ``needed`` words."""
     heavy = F.array(*[F.lit(term) for term in needed]).cast("array<string>")
     has_heavy = lambda text: F.arrays_overlap(F.split(F.lower(text), SEPARATORS), heavy)
     likely = files.where(F.col("path").isNotNull() & has_heavy(F.col("text"))).select("path", "text")
-    passages = likely.select("path", F.explode(F.split("text", "\n")).alias("text")).where(has_heavy(F.col("text")))
+    words = F.filter(F.split(F.lower("text"), SEPARATORS), lambda w: w != "")
+    split = materialize(likely.select("path", "text", words.alias("words")))
+    parts = F.concat(F.array("text"), F.split("text", "\n"), _runs(F.col("words"), openings))
+    passages = split.select("path", F.explode(F.array_distinct(parts)).alias("text")).where(has_heavy(F.col("text")))
     return materialize(passages.select("path", F.xxhash64("text").alias("passage"), "text").dropDuplicates(["path", "passage"]))
 
 
@@ -165,7 +197,8 @@ def own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = MIN
     vectors = template_vectors(templates, files, min_cosine)
     # The templates are few, so their words fit the plan.
     needed = sorted(r["term"] for r in vectors.where("needed").select("term").distinct().collect())
-    counts = _term_counts(_passages(files, needed), ["path", "passage"], "text")
+    openings = _openings([r["text"] for r in templates.select("text").collect()])
+    counts = _term_counts(_passages(files, needed, openings), ["path", "passage"], "text")
     known = vectors.select("term", "idf").distinct()
     weighed = counts.join(known, "term", "left")
     weighed = materialize(weighed.withColumn("w", F.col("tf") * F.coalesce("idf", _rarity(files.count(), F.lit(0)))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 import random
 import re
 import zlib
@@ -259,3 +260,35 @@ def test_license_names_and_versions(spark):
     df = spark.createDataFrame([(str(i), line) for i, (_, line) in enumerate(lines)], "path string, text string")
     got = {r["path"]: r["license"] for r in licenses.own_licenses(df, licenses.notice_templates(spark)).collect()}
     assert [got.get(str(i)) for i in range(len(lines))] == [name for name, _ in lines]
+
+
+# Made-up files with notices in the forms that real ones have.
+GPL_HEADER = """# pond.py - counts fish
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+
+import pond
+"""
+
+
+def test_licenses_by_name_header_and_full_text(spark):
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in pathlib.Path(licenses.__file__).with_name("license_texts").iterdir()}
+    files = [
+        ("MIT", "MIT License"), ("GPL", "GNU GENERAL PUBLIC LICENSE"), ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+        ("MIT", "\n".join(texts["MIT"].split("\n")[:2])), ("BSD", "\n".join(texts["BSD-3-Clause"].split("\n")[:2])),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."), ("GPL-2.0", GPL_HEADER),
+        ("GPL-3.0", GPL_HEADER.replace("version 2", "version 3")), ("LGPL-2.1", GPL_HEADER.replace("GNU", "GNU Lesser").replace("version 2", "version 2.1")),
+        ("MIT", "Copyright 2024 Example Corp. Released under the MIT License. See the LICENSE file for details."),
+        (None, "We compared ponds, and one text had the MIT License in its list of words."), (None, "Licensed fishing only."),
+    ]
+    files += [(name, "Copyright (c) 2024 Jane Pond\n\n" + text) for name, text in texts.items()]
+    files += [(name, "/*\n * " + texts[name].replace("\n", "\n * ") + "/\n" + "int pond = fish(7);\n" * 300) for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC")]
+    # Other files, so that common words are common.
+    other = [(f"p{i}", prose(random.Random(i), 50) + " the of and to in or") for i in range(300)]
+    df = spark.createDataFrame([(str(i), text) for i, (_, text) in enumerate(files)] + other, "path string, text string")
+    got = {r["path"]: r["license"] for r in licenses.own_licenses(df, licenses.notice_templates(spark)).collect()}
+    assert [(got.get(str(i)), text[:60]) for i, (_, text) in enumerate(files)] == [(name, text[:60]) for name, text in files]
+    assert len(got) == len(files) - 2
