@@ -5,6 +5,10 @@ line that every document holds costs no more than another. Where the estimate li
 the sketch's error of the limit, the sites are counted exactly. Lines that reach the limit
 are then removed from every document, and the other lines stay as they are, in their order.
 
+A short line of common words, such as "It.", turns up on many sites of a large input without
+being boilerplate. So lines of up to SHORT_WORDS words must also occur more often than the
+number of such lines and their words' share of the running text make likely.
+
 Lines are compared by hash after trimming; lines without a character besides white space
 are never boilerplate. Only built-in expressions are used. Null texts stay null, and a
 null site counts as one site.
@@ -15,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cleanstar.llm.phrase_index import SEPARATORS
 from cleanstar.session import materialize
 
 MIN_SITES = 10
@@ -22,10 +27,18 @@ MIN_SITES = 10
 SKETCH_BITS = 11
 # Relative distance from the limit within which sites are counted exactly.
 UNSURE = 0.1
+# Longer lines don't repeat by chance.
+SHORT_WORDS = 5
+# How much likelier a word may be in a short line than in running text, by language and company.
+WORD_LEEWAY = 10
+
+
+def _trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r\f\v"))
 
 
 def line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line, F.lit(" \t\r\f\v")))
+    return F.xxhash64(_trimmed(line))
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
@@ -50,9 +63,34 @@ def widespread_lines(docs: DataFrame, site: str, min_sites: int = MIN_SITES) ->
     return spread.where(~unsure).unionByName(exact).where(F.col("sites") >= min_sites)
 
 
+def _first_words(line: Column) -> Column:
+    """All words of a line of up to SHORT_WORDS words, and more than SHORT_WORDS parts of a longer one."""
+    return F.array_remove(F.split(line, SEPARATORS, SHORT_WORDS + 3), "")
+
+
+def chance_lines(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """(line) for the short lines of ``found`` (line) that occur no more often than by chance."""
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("_line"))
+    found = lines.withColumn("line", line_key(F.col("_line"))).join(found.select("line"), "line")
+    found = materialize(found.groupBy("line", F.lower(_trimmed(F.col("_line"))).alias("_line")).agg(F.count(F.lit(1)).alias("n")))
+    short = materialize(found.select("line", "n", _first_words(F.col("_line")).alias("words")).where(F.size("words").between(1, SHORT_WORDS)))
+    used = materialize(short.select(F.explode("words").alias("_used")).distinct())
+    size = F.size(_first_words(F.col("_line")))
+    sizes = materialize(lines.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("lines")))
+    running = lines.where(size > SHORT_WORDS).select(F.explode(F.split(F.lower("_line"), SEPARATORS)).alias("_word"))
+    counts = running.join(used, F.col("_word") == F.col("_used"), "left").groupBy(F.col("_used").alias("word"))
+    counts = materialize(counts.agg(F.count(F.lit(1)).alias("_in")))
+    shares = counts.crossJoin(counts.agg(F.sum("_in").alias("total")))
+    placed = short.select("line", "n", F.size("words").alias("size"), F.explode("words").alias("word")).join(shares, "word", "left")
+    likely = F.product(F.coalesce(WORD_LEEWAY * F.col("_in") / F.col("total"), F.lit(0.0)))
+    expected = placed.groupBy("line", "n", "size").agg(likely.alias("likely")).join(sizes, "size")
+    return expected.where(F.col("n") <= F.col("lines") * F.col("likely")).select("line")
+
+
 def remove_boilerplate(docs: DataFrame, site: str, min_sites: int = MIN_SITES) -> DataFrame:
     """(doc_id, text, n_removed): every text without its widespread lines, one row per row of ``docs``."""
-    common = materialize(widespread_lines(docs, site, min_sites))
+    widespread = materialize(widespread_lines(docs, site, min_sites))
+    common = materialize(widespread.join(chance_lines(docs, widespread), "line", "left_anti"))
     placed = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("_line")).withColumn("line", line_key(F.col("_line")))
     hit = placed.join(common, "line").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_common"))
     hit = materialize(hit).hint("merge")  # grows with the documents, so never broadcast

@@ -236,6 +236,14 @@ def test_lines_on_many_sites_go(spark, empty):
     assert line_spread.remove_boilerplate(empty, "source").count() == 0
 
 
+def test_short_lines_of_common_words_stay(spark):
+    rng = random.Random(4)
+    # Invented texts: "it" is a common word and often a line of its own; "menu" is only ever a line.
+    rows = [(i, f"it {prose(rng, 9)} it {prose(rng, 9)}\n" + ("It." if i % 4 else f"own{i}") + "\nMenu", None, f"s{i}", 0) for i in range(60)]
+    got = by_id(line_spread.remove_boilerplate(spark.createDataFrame(rows, DOC), "source"))
+    assert all(r["text"] == rows[i][1].removesuffix("\nMenu") for i, r in got.items())
+
+
 def test_licenses_and_inheritance(spark):
     notice = licenses.NOTICES
     files = [  # a made-up source tree
