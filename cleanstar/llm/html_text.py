@@ -2,8 +2,10 @@
 
 Every paragraph passes points for its length and its commas to its container, and half
 of them to the container above. A container's points are discounted by its share of
-link text. The best container is kept, together with siblings that score well or hold
-a real paragraph. Elements that are never part of an article (menus, forms, scripts, and
+link text. The best container leads to the article: the outermost article or main element
+around it or, without one, the closest element that holds all branches with a real paragraph.
+The article is kept whole, together with siblings that score well or are text themselves; only
+branches of mere links outside the best container go. Elements that are never part of an article (menus, forms, scripts, and
 containers named as adverts, comments, sidebars and the like) are left out.
 
 Each page is handled on its own inside Arrow batches, without a shuffle. Time and memory
@@ -127,6 +129,22 @@ _P_SCOPE = frozenset("article aside blockquote body div footer form header li ma
 _LIST_SCOPE = frozenset("dl menu ol table ul".split())
 
 
+def _article(page: _Page, best: int, long_block: list[bool]) -> tuple[int, bool]:
+    """The element that holds the whole article around ``best``, and whether the page marks it as one."""
+    around = [best]
+    while around[-1]:
+        around.append(page.parents[around[-1]])
+    marked = [i for i in around if page.tags[i] in ("article", "main")]
+    if marked:
+        return marked[-1], True
+    real, branches = long_block[:], [0] * len(page.tags)
+    for i in range(len(page.tags) - 1, 0, -1):
+        if real[i]:
+            real[page.parents[i]] = True
+            branches[page.parents[i]] += 1
+    return next((i for i in reversed(around[1:]) if branches[i] > 1), best), False
+
+
 def main_text(html: str) -> str:
     """The article's blocks, one per line, white space inside each turned into one space."""
     page = _Page()
@@ -153,11 +171,20 @@ def main_text(html: str) -> str:
     best = max(range(n), key=score.__getitem__)
     if not chars[best]:
         return ""
+    top, marked = _article(page, best, long_block)
+    inside, holds_best = [False] * n, [False] * n
+    at = best
+    while at:
+        holds_best[at], at = True, page.parents[at]
     kept = [False] * n
     for i in range(n):
-        near = i and best and page.parents[i] == page.parents[best]
-        chosen = near and (score[i] >= SIBLING_SHARE * score[best] or long_block[i] or page.tags[i] in ("h1", "h2"))
-        kept[i] = i == best or bool(chosen) or (i > 0 and kept[page.parents[i]])
+        above = page.parents[i]
+        inside[i] = i == best or (i > 0 and inside[above])
+        linked = links[i] >= MAX_LINK_SHARE * chars[i] and page.tags[i] not in PARAGRAPHS
+        near = i and top and above == page.parents[top]
+        chosen = near and (score[i] >= SIBLING_SHARE * score[best] or (page.tags[i] in PARAGRAPHS and links[i] < MAX_LINK_SHARE * chars[i]))
+        part = i > 0 and kept[above] and (marked or inside[i] or not linked or holds_best[i])
+        kept[i] = i == top or bool(chosen) or part
     return "\n".join(text for at, text, _ in page.blocks if kept[at])
 
 

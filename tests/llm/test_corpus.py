@@ -117,6 +117,23 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+LONG = "Ponds hold fish, frogs, and reeds, all year round, and herons come to look for them, too."
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<main>{''.join(f'<section><div><p>{i} {LONG}</div></section>' for i in range(3))}</main>", [f"{i} {LONG}" for i in range(3)]),
+        (f"<article><section>{f'<p>{LONG}' * 9}</section><section><p>Short.</section></article>", [LONG] * 9 + ["Short."]),
+        (f"<article><header><h1>Ponds</h1></header><div><p>{LONG}</div><p>End.</article>", ["Ponds", LONG, "End."]),
+        (f"<body><div><a>Home</a></div><div><div><p>{LONG}</div></div><div><div><p>{LONG}</div></div></body>", [LONG, LONG]),
+        (f"<body><div><p>{LONG}</div><p>End.</body>", [LONG, "End."]),
+    ],
+)
+def test_main_text_keeps_all_sections(html, text):
+    assert html_text.main_text(html).split("\n") == text
+
+
 def test_pages_without_html(spark):
     df = spark.createDataFrame([(1, "u", None), (2, None, "<p>x</p>")], "page_id long, url string, html string")
     assert [tuple(r) for r in html_text.extract_pages(df).orderBy("page_id").collect()] == [(1, "u", "", 0), (2, None, "x", 1)]
