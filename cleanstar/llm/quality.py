@@ -29,7 +29,7 @@ COMPRESSION_BANDS = (
 )
 CHUNK_BYTES = 4096
 CHUNK_BAND = (1.45, 6.0)
-# Share of a document's full chunks that may lie outside the chunk band.
+# Share of a document's chunks that may lie outside the chunk band.
 MAX_ODD_CHUNKS = 0.25
 ZSTD_LEVEL = 3
 
@@ -94,7 +94,9 @@ def _quality_udf(bands, chunk_bytes: int, chunk_band, max_odd_chunks: float):
             failed = n < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n
             whole = ratio(raw)
             low, high = next((lo, hi) for limit, lo, hi in bands if limit is None or len(raw) <= limit)
-            full = range(0, len(raw) - chunk_bytes + 1, chunk_bytes)
+            full = list(range(0, len(raw) - chunk_bytes + 1, chunk_bytes))
+            if full and len(raw) % chunk_bytes:
+                full.append(len(raw) - chunk_bytes)  # the end, which the other chunks leave out
             odd = sum(not chunk_band[0] <= ratio(raw[i : i + chunk_bytes]) <= chunk_band[1] for i in full)
             share = odd / max(1, len(full))
             return {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import pathlib
 import random
@@ -69,6 +70,16 @@ def test_compression_rejects_repeats_and_noise_only(spark):
     assert quality.keep_good(df).columns == df.columns
 
 
+def test_junk_at_the_end_is_judged(spark):
+    rng = random.Random(2)
+    # Made-up encoded bytes after, or before, as much prose.
+    junk = " ".join(base64.b64encode(rng.randbytes(45)).decode() for _ in range(66))
+    good = prose(rng, 1500)[:4100]
+    df = spark.createDataFrame([(0, good + " " + junk[:3900]), (1, junk + " " + good), (2, good + " " + prose(rng, 500))], "doc_id long, text string")
+    got = by_id(quality.score_quality(df))
+    assert [got[i]["odd_chunks"] > quality.MAX_ODD_CHUNKS for i in range(3)] == [True, True, False]
+
+
 def test_toxicity_learns_words_and_handles_odd_rows(spark, docs, empty):
     rng = random.Random(5)
     # Invented training texts; "grubful" stands for an insult.
