@@ -21,6 +21,8 @@ from cleanstar.session import materialize
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PHRASE_WORDS = 10
+# Fewest words of an item for whose sake a document is dropped.
+LEAST_WORDS = 5
 # Rarest terms of a phrase whose lists are intersected before the phrase is confirmed.
 PROBES = 2
 
@@ -175,7 +177,11 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS)
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that repeat no item."""
-    found = match_phrases(docs, items, length).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id")).distinct().hint("merge")
+def drop_contaminated(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS, least: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that repeat no item of ``least`` words or more.
+
+    Shorter items, such as "yes", occur in ordinary texts and don't show that one repeats the benchmark.
+    """
+    telling = query_phrases(items).where(F.size("words") >= least).select("item_id", F.array_join("words", " ").alias("text"))
+    found = match_phrases(docs, telling, length).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id")).distinct().hint("merge")
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_hit_id"]), "left_anti")

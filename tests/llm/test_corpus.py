@@ -248,6 +248,12 @@ def test_phrases_match_plain_search(spark, docs, empty):
     assert phrase_index.contamination(docs, bench.limit(0)).where("contaminated").count() == 0
 
 
+def test_short_items_drop_no_documents(spark):
+    df = spark.createDataFrame([(1, "Yes, fish."), (2, "Do herons eat the fish? Yes.")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "yes"), (2, "do herons eat the fish")], "item_id long, text string")
+    assert [r["doc_id"] for r in phrase_index.drop_contaminated(df, items).collect()] == [1]
+
+
 def test_proximity(spark):
     df = spark.createDataFrame([(1, "red a b fish"), (2, "fish, red"), (3, "red a b c d fish"), (4, None)], "doc_id long, text string")
     asked = spark.createDataFrame([("q", "red"), ("q", "fish")], "query_id string, term string")
