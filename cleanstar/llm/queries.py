@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanstar.llm import html_text, language, line_spread, mixing, near_duplicates, phrase_index, quality, token_records, toxicity
+from cleanstar.llm import (
+    html_text,
+    language,
+    line_spread,
+    mixing,
+    near_duplicates,
+    phrase_index,
+    quality,
+    repeated_spans,
+    token_records,
+    toxicity,
+    whitening,
+)
 from cleanstar.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -76,3 +88,13 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train_language(docs.where(id_fold(5) != 0))
     found = language.identify_language(docs, model)
     return found.select("doc_id", (id_fold(5) == 0).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document an earlier one repeats in long runs, and a checksum of the others."""
+    return repeated_spans.removed_words(read_table(spark, data_dir, "documents"))
