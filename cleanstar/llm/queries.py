@@ -15,6 +15,7 @@ from cleanstar.llm import (
     near_duplicates,
     phrase_index,
     quality,
+    ranked_search,
     repeated_spans,
     token_records,
     toxicity,
@@ -98,3 +99,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document an earlier one repeats in long runs, and a checksum of the others."""
     return repeated_spans.removed_words(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to every benchmark item by lexical score."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
