@@ -5,9 +5,9 @@ each query's checkpoint folder, so a stopped query restarts where it left off:
 
 * Appending sinks use the file sink, which commits each micro-batch exactly once
   through its metadata log, so a restart adds no second copy.
-* Derived tables (running counts, catalogs, the rescheduling star) are rebuilt in
-  ``foreachBatch`` and published whole with :func:`cleanstar.sinks.publish.publish`;
-  replaying a batch publishes the same content again.
+* Running counts and catalogs are rebuilt in ``foreachBatch`` and published whole with
+  :func:`cleanstar.sinks.publish.publish`; replaying a batch publishes the same content again.
+* The rescheduling star is updated in place, only where a batch changes it.
 
 ``available_now`` processes everything present and stops, which is how scheduled
 incremental runs and the tests use these jobs; without it the query keeps running.
@@ -26,9 +26,9 @@ from cleanstar.schemas import HISTORY, PURCHASE_LINES
 from cleanstar.sinks.publish import publish, read_published, read_published_unit
 from cleanstar.sources import read_input
 from cleanstar.sources.tables import table_path
+from cleanstar.streaming import star
 
 COUNTS_TABLE = "conteo_diario"
-INGEST_TABLE = "historico_ingestado"
 
 
 def stream_files(
@@ -177,20 +177,14 @@ def rescheduling_stream(
 ) -> StreamingQuery:
     """Keep the reason dimension and the fact current while history rows arrive.
 
-    A late row can change an order's first occurrence, the modes, the numbering and
-    the dimension ids, so each micro-batch appends its rows to an ingest table (one
-    folder per batch id, overwritten if the batch is replayed) and republishes the
-    star computed over everything ingested so far.
+    Each batch adds its rows to the tables that :mod:`cleanstar.streaming.star` keeps under
+    ``target_root``; read the result with :func:`cleanstar.streaming.star.current_star`.
     """
     history = stream_files(spark, source_dir, HISTORY, pattern, max_files_per_trigger)
-    ingest = f"{target_root.rstrip('/')}/{INGEST_TABLE}"
+    star.create_tables(spark, target_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{ingest}/batch={batch_id}")
-        everything = session.read.schema(HISTORY).parquet(ingest).select(*HISTORY.fieldNames())
-        result = rjob.run_rescheduling(everything, work_orders)
-        publish(session, target_root, {"motivo_reprogramacion": result.dimension, "reprogramacion_otm": result.fact})
+        star.add_batch(batch, batch_id, work_orders, target_root)
 
     writer = history.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
@@ -255,4 +249,4 @@ def streaming_rescheduling_load(spark: SparkSession, data_dir: str) -> DataFrame
     work_orders = read_input(spark, data_dir, "orden_man")
     for _ in range(2):
         rescheduling_stream(spark, _table_files(data_dir, "historico_ot"), work_orders, target, checkpoint)
-    return read_published(spark, target, "reprogramacion_otm")
+    return star.current_star(spark, target)[1]

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cleanstar.plans import purchase_queries, rescheduling_queries
+from cleanstar.plans import purchase_queries, rescheduling
 from cleanstar.plans import purchases as pjob
 from cleanstar.schemas import HISTORY, PURCHASE_LINES
 from cleanstar.sinks.publish import read_published
 from cleanstar.sources import read_input
-from cleanstar.streaming import jobs
+from cleanstar.streaming import jobs, star
 
 
 def same(a, b):
@@ -49,15 +51,61 @@ def test_history_ingest_restart_adds_nothing(spark, odd):
     assert same(spark.read.schema(HISTORY).parquet(target), history)
 
 
+HISTORY_COLUMNS = "row_id numero_otm fecha_inicio actividad estado_actividad motivo_no_cumplimiento".split()
+
+
+def star_of(spark, root):
+    """Dimension and fact of the streamed tables, as sorted rows."""
+    return [sorted(map(tuple, df.collect())) for df in star.current_star(spark, root)]
+
+
 def test_rescheduling_stream_equals_batch(spark, sf001):
+    """Newest rows first, so that every later file brings earlier firsts for the same orders."""
     history = read_input(spark, sf001, "historico_ot")
-    source = arriving_files(spark, history, "cargado_en", 3)
+    source = arriving_files(spark, history, F.desc("fecha_inicio"), 3)
     target, checkpoint = folders()
     master = read_input(spark, sf001, "orden_man")
     jobs.rescheduling_stream(spark, source, master, target, checkpoint, max_files_per_trigger=1)
     jobs.rescheduling_stream(spark, source, master, target, checkpoint, max_files_per_trigger=1)
-    fact = read_published(spark, target, "reprogramacion_otm")
-    assert same(fact, rescheduling_queries.rescheduling_fact(spark, sf001))
+    result = rescheduling.run_rescheduling(history, master)
+    assert star_of(spark, target) == [sorted(map(tuple, df.collect())) for df in (result.dimension, result.fact)]
+
+
+def made_up_history(spark, rows):
+    """History rows from tuples of HISTORY_COLUMNS, with days of May 2024 as dates."""
+    full = [dict(zip(HISTORY_COLUMNS, r)) for r in rows]
+    day = lambda d: d and datetime(2024, 5, d)
+    return spark.createDataFrame([[day(r[f.name]) if f.name == "fecha_inicio" else r.get(f.name, None) for f in HISTORY] for r in full], STORED)
+
+
+STORED = T.StructType([T.StructField(f.name, f.dataType) for f in HISTORY])
+
+
+def test_batches_change_only_their_parts(spark, tmp_path):
+    """Late firsts, copies, a changed mode and a first vote, checked after every batch against a full run."""
+    batches = [
+        [(1, "M0000001", 5, "a", "s", "rain"), (2, "M0000001", 9, "a", "s", None), (3, "M0001001", 3, "b", "t", None), (4, "M0001001", 4, "b", "t", None)],
+        # Earlier than the first row of its order, which then votes for "rain".
+        [(5, "M0000001", 2, "a", "s", "late"), (6, "R0000001", 1, "a", "s", "other"), (7, " M0000001", 1, "a", "s", "other")],
+        # The first votes for "b" give the part of M0001001 its reasons.
+        [(8, "M0002001", 1, "b", "u", None), (9, "M0002001", 2, "b", "u", " crane "), (9, "M0002001", 2, "b", "u", " crane ")],
+        [],
+        # Another mode for "a": no stored row changes but those of the new order.
+        [(10, "M0003001", None, "a", "u", "wind"), (11, "M0003001", 6, "a", "u", "x"), *[(12, "M0003001", 7, "a", "u", "wind")] * 3],
+    ]
+    master = spark.createDataFrame([(i, f"M000{i}001") for i in range(4)] + [(9, "M0001001"), (10, None)], "otm_id long, otm_desc string")
+    root = str(tmp_path)
+    star.create_tables(spark, root)
+    files = lambda: {part.name: sorted(f.name for f in part.iterdir()) for part in (tmp_path / "reprogramaciones").glob("parte=*")}
+    changed = []
+    for n, rows in enumerate(batches):
+        before = files()
+        for _ in range(1 + (n == 1)):  # a batch that is repeated after a stop counts once
+            star.add_batch(made_up_history(spark, rows), n, master, root)
+        changed.append({part for part, names in files().items() if names != before.get(part)})
+        result = rescheduling.run_rescheduling(made_up_history(spark, [r for b in batches[: n + 1] for r in b]), master)
+        assert star_of(spark, root) == [sorted(map(tuple, df.collect())) for df in (result.dimension, result.fact)]
+    assert changed == [set(), {"parte=M0000"}, {"parte=M0001", "parte=M0002"}, set(), {"parte=M0003"}]
 
 
 def test_daily_counts_equal_batch(spark, sf001):
