@@ -16,7 +16,7 @@ these operators avoid ``Window.partitionBy(key)`` over row-level data:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -122,9 +122,13 @@ def positions(
     weight: str | None = None,
     num_partitions: int | None = None,
     max_group_rows: int = MAX_GROUP_ROWS_PER_TASK,
+    previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """``out`` = 1 + total weight of the rows before this one in its group.
 
+    ``previous`` maps columns to new ones that hold the value of the row before in the
+    group, NULL for the first. It is found while numbering, without a join of rows.
+
     Without ``weight`` this is ``row_number()``; with it, the first number taken by a
     weighted row, whose copies take ``out .. out + weight - 1``. The order must be
     total within a group. Groups may be arbitrarily large: rows are range-partitioned
@@ -144,8 +148,10 @@ def positions(
         df = materialize(df)  # measured and numbered from one computation
     if keys and _largest_group(df, keys, w) <= max_group_rows:
         # Every group fits one task: a single shuffle by key and a running sum.
-        before = Window.partitionBy(*key_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, (F.coalesce(F.sum(w).over(before), F.lit(0)) + 1).cast("long"))
+        ordered = Window.partitionBy(*key_cols).orderBy(*order)
+        before = F.sum(w).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = {name: F.lag(c).over(ordered) for c, name in (previous or {}).items()}
+        return df.withColumns({out: (F.coalesce(before, F.lit(0)) + 1).cast("long"), **earlier})
     sort_cols = key_cols + list(order)
     # Without a fixed count the adaptive planner may merge neighbouring ranges, which
     # keeps partition ids in range order.
@@ -158,13 +164,23 @@ def positions(
     local = ranged.withColumn(
         "_before", F.coalesce(F.sum(w).over(local_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    totals = ranged.groupBy(*keys, "_pid").agg(F.sum(w).alias("_total"))
-    prior = Window.partitionBy(*key_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_pid", F.coalesce(F.sum("_total").over(prior), F.lit(0)).alias("_offset"))
-    offsets = offsets.select([F.col(k).alias(f"_o_{k}") for k in keys] + [F.col("_pid").alias("_o_pid"), "_offset"])
+    totals = [F.sum(w).alias("_total")]
+    if previous:
+        # A range's first row of a group takes the value from the last row of the range before.
+        row = F.struct(*[F.col(c).alias(name) for c, name in previous.items()])
+        local = local.withColumns({"_near": F.lag(row).over(local_w), "_place": F.row_number().over(local_w)})
+        totals.append(F.max_by(row, "_place").alias("_last"))
+    totals = (local if previous else ranged).groupBy(*keys, "_pid").agg(*totals)
+    prior = Window.partitionBy(*key_cols).orderBy("_pid")
+    offset = F.coalesce(F.sum("_total").over(prior.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset")
+    carried = [F.lag("_last").over(prior).alias("_carried")] if previous else []
+    offsets = totals.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_pid").alias("_o_pid"), offset, *carried)
     cond = [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys] + [local["_pid"] == offsets["_o_pid"]]
     joined = local.join(offsets, reduce(lambda a, b: a & b, cond), "inner")
     result = joined.withColumn(out, (F.col("_offset") + F.col("_before") + 1).cast("long"))
+    if previous:
+        earlier = F.coalesce("_near", "_carried")
+        result = result.withColumns({name: earlier[name] for name in previous.values()}).drop("_near", "_place", "_carried")
     return result.drop("_pid", "_before", "_offset", "_o_pid", *[f"_o_{k}" for k in keys])
 
 
@@ -182,16 +198,22 @@ def number_rows(
     weight: str | None = None,
     num_partitions: int | None = None,
     max_group_rows: int = MAX_GROUP_ROWS_PER_TASK,
+    previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Consecutive numbers 1..n per group, one row per output row.
 
     With ``weight`` each weighted row is expanded into its copies, which get
     consecutive numbers; without it this equals ``row_number()`` over the group.
+    ``previous`` adds values of the row before (see :func:`positions`); for all copies
+    but the first, that is the copy before.
     """
-    pos = positions(df, keys, order, "_start", weight, num_partitions, max_group_rows)
+    pos = positions(df, keys, order, "_start", weight, num_partitions, max_group_rows, previous)
     if weight is None:
         return pos.withColumnRenamed("_start", out)
     expanded = expand_copies(pos, weight, index="_copy")
+    if previous:
+        first = F.col("_copy") == 0
+        expanded = expanded.withColumns({name: F.when(first, F.col(name)).otherwise(F.col(c)) for c, name in previous.items()})
     return expanded.withColumn(out, F.col("_start") + F.col("_copy")).drop("_start", "_copy")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanstar.functions.text import month_start
-from cleanstar.operators import rows
+from cleanstar.operators import rows, sequence
 from cleanstar.operators.sequence import COPIES, expand_copies
 from cleanstar.plans import rescheduling as job
 from cleanstar.plans import rescheduling_queries as rq
@@ -147,18 +147,13 @@ def reschedule_delay_by_activity(spark: SparkSession, data_dir: str) -> DataFram
 def reschedule_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between consecutive reschedulings of each loaded work order.
 
-    The previous row is found by an equi-join on (work order, number - 1): the key
-    is unique, so a heavily rescheduled order spreads over many tasks.
+    The previous date is taken over while the rows are numbered.
     """
-    _, fact = _run(spark, data_dir)
-    prev = fact.select(
-        F.col("otm_id").alias("_p_otm"),
-        (F.col("n_reprogramacion") + 1).alias("_p_n"),
-        F.col("fecha_inicio").alias("_p_fecha"),
-    )
-    cond = (fact["otm_id"] == prev["_p_otm"]) & (fact["n_reprogramacion"] == prev["_p_n"])
-    joined = fact.join(prev, cond, "left")
-    return joined.select("otm_id", "n_reprogramacion", _days_between("_p_fecha", "fecha_inicio").alias("dias"))
+    loaded = _loaded(spark, data_dir).select("otm_id", "row_id", "fecha_inicio", COPIES)
+    order = sequence.sort_key("fecha_inicio", "row_id")
+    numbered = sequence.number_rows(loaded, ["otm_id"], order, "n", weight=COPIES, previous={"fecha_inicio": "anterior"})
+    days = _days_between("anterior", "fecha_inicio").alias("dias")
+    return numbered.select("otm_id", F.col("n").cast("int").alias("n_reprogramacion"), days)
 
 
 def work_order_last_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,10 +243,16 @@ def reason_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_sample_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About one percent of history rows, chosen by a seeded hash of their id.
+    """About one percent of history rows, each chosen by a seeded hash of its id.
 
-    The sample doesn't depend on how the table is stored or split. Copies of a record
-    stay or go together.
+    The sample doesn't depend on how the table is stored or split. Copies of a record are
+    numbered and chosen one by one, so that a record with many copies has its share.
     """
     history = read_input(spark, data_dir, "historico_ot")
-    return history.where(F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "row_id"), F.lit(1_000_000)) < int(SAMPLE_FRACTION * 1_000_000))
+    chosen = lambda copy: F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "row_id", copy), F.lit(1_000_000)) < int(SAMPLE_FRACTION * 1_000_000)
+    repeated = materialize(history.groupBy("row_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    single = history.where(chosen(F.lit(0).cast("long"))).join(repeated, "row_id", "left_anti")
+    copies = sequence.expand_copies(repeated, "_n", index="_copy", cheap_input=True).where(chosen(F.col("_copy").cast("long")))
+    kept = copies.groupBy("row_id").agg(F.count(F.lit(1)).alias("_kept"))
+    records = history.join(kept, "row_id").dropDuplicates(["row_id"])
+    return single.select(*history.columns).unionByName(sequence.expand_copies(records.select(*history.columns, "_kept"), "_kept"))

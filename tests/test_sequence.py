@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from cleanstar.operators import sequence
@@ -73,6 +74,18 @@ def test_weighted_numbering_plain_window_path(spark):
     assert {k: sorted(v) for k, v in got.items()} == _expected(rows)
 
 
+@pytest.mark.parametrize("limit", [10, sequence.MAX_GROUP_ROWS_PER_TASK])
+def test_previous_value_crosses_ranges(spark, limit):
+    """A group split over partitions hands its last date on, NULL dates and copies included."""
+    rows = _rows(600)
+    numbered = sequence.number_rows(
+        _frame(spark, rows), ["k"], sequence.sort_key("d", "rid"), "n", "copies", 16, limit, previous={"d": "before"}
+    )
+    dates = {(k, n): next(d for g, i, d, _ in rows if (g, i) == (k, rid)) for (k, rid), ns in _expected(rows).items() for n in ns}
+    got = {(r["k"], r["n"]): r["before"] for r in numbered.collect()}
+    assert got == {(k, n): dates.get((k, n - 1)) for k, n in dates}
+
+
 def test_consecutive_ids_global(spark):
     df = spark.createDataFrame([(f"v{i:05d}",) for i in range(2000)], "v string").repartition(5)
     ids = sequence.consecutive_ids(df, [F.col("v").asc()], "id", num_partitions=9).collect()
