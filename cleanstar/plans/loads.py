@@ -13,12 +13,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cleanstar.operators import dimensions
 from cleanstar.plans import purchases as pjob
 from cleanstar.plans import rescheduling as rjob
+from cleanstar.schemas import RESCHEDULING_FACT
 from cleanstar.session import materialize, scratch_dir
-from cleanstar.sinks.publish import ChangedParts, publish, published_folders, read_published, read_published_unit
+from cleanstar.sinks.publish import overwrite_parts, publish, read_published, read_published_unit
 from cleanstar.sources import read_input
 
 log = logging.getLogger(__name__)
@@ -31,8 +33,8 @@ PURCHASE_FACT_TABLE = "solicitud_compra"
 
 FACT_KEY = ["otm_id", "n_reprogramacion"]
 FACT_VALUES = ["fecha_inicio", "motivo_reprogramacion_id"]
-# Parts of a merged fact, by hash of the work order. Only changed parts are written again.
-FACT_PARTS = 64
+# A merged fact is kept in parts of so many work-order ids. Only changed parts are written again.
+PART, PART_ORDERS = "parte", 1000
 
 
 @dataclass
@@ -231,31 +233,35 @@ def fact_changes(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return both.withColumn("accion", action)
 
 
+def read_merged(spark: SparkSession, root: str) -> DataFrame:
+    """The fact that :func:`merge_fact` keeps under ``root``; empty before the first merge."""
+    schema = T.StructType([*RESCHEDULING_FACT, T.StructField(PART, T.LongType())])
+    path = f"{root.rstrip('/')}/{FACT_TABLE}"
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(PART).parquet(path)  # makes the folder
+    return spark.read.schema(schema).parquet(path).select(*RESCHEDULING_FACT.fieldNames())
+
+
 def merge_fact(spark: SparkSession, root: str, incoming: DataFrame, dimension: DataFrame) -> dict[str, int]:
-    """Bring the published fact up to date with ``incoming`` by keyed merge.
+    """Bring the fact under ``root`` up to date with ``incoming`` by keyed merge.
 
-    The dimension of the same run is published with it. The fact is kept in FACT_PARTS
-    parts by work order, and only parts with an inserted, updated or deleted row are
-    written again. Returns the number of rows inserted, updated, deleted and kept.
+    The dimension of the same run is written first. Only parts with an inserted, updated or
+    deleted row are written again; if one of them has lost all its rows, the whole table is.
+    A merge that was stopped is completed by merging again. Returns the number of rows inserted,
+    updated, deleted and kept.
     """
-    existing = read_published(spark, root, FACT_TABLE)
-    folders = published_folders(spark, root, [FACT_TABLE]) if existing is not None else None
-    kept = folders[FACT_TABLE] if folders else []
-    in_parts = all("/part=" in folder for folder in kept)
-    if existing is None:
-        existing = spark.createDataFrame([], incoming.schema)
-    part = F.pmod(F.xxhash64("otm_id"), F.lit(FACT_PARTS)).cast("int")
-    changes = materialize(fact_changes(existing, incoming).withColumn("part", part))
-    tally = changes.groupBy("part", "accion").agg(F.count(F.lit(1)).alias("n")).collect()  # at most 4 rows a part
-    counts: dict[str, int] = {}
-    for row in tally:
-        counts[row["accion"]] = counts.get(row["accion"], 0) + row["n"]
-    changed = {r["part"] for r in tally if r["accion"] != "keep" or not in_parts}
-    written = sorted(changed & {r["part"] for r in tally if r["accion"] != "delete"})
-    kept = [f for f in kept if in_parts and int(f.rsplit("=", 1)[1]) not in changed]
-    rows = changes.where((F.col("accion") != "delete") & F.col("part").isin(written)).select(*incoming.columns, "part")
-    publish(spark, root, {REASON_TABLE: dimension, FACT_TABLE: ChangedParts(rows, written, kept)})
-    return counts
+    part = F.expr(f"otm_id div {PART_ORDERS}")
+    changes = materialize(fact_changes(read_merged(spark, root), incoming).withColumn(PART, part))
+    dimension.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{REASON_TABLE}")
+    rows = changes.where("accion != 'delete'").select(*incoming.columns, PART)
+    stays = F.count_if(F.col("accion") != "delete")
+    changed = changes.groupBy(PART).agg(stays.alias("_stays"), F.count_if(F.col("accion") != "keep").alias("_new")).where("_new > 0")
+    changed = materialize(changed)
+    path = f"{root.rstrip('/')}/{FACT_TABLE}"
+    if changed.where("_stays = 0").isEmpty():
+        overwrite_parts(rows.join(changed.select(PART), PART, "left_semi").select(*rows.columns), path, [PART])
+    else:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path)
+    return {r["accion"]: r["count"] for r in changes.groupBy("accion").count().collect()}
 
 
 def rescheduling_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,4 +277,4 @@ def rescheduling_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for arrived in (history.where(F.col("cargado_en") < F.lit(last_day).cast("timestamp_ntz")), history):
         result = rjob.run_rescheduling(arrived, work_orders)
         merge_fact(spark, root, result.fact, result.dimension)
-    return read_published(spark, root, FACT_TABLE)
+    return read_merged(spark, root)

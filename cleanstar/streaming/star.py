@@ -32,6 +32,7 @@ from cleanstar.operators.sequence import COPIES
 from cleanstar.plans import rescheduling as rjob
 from cleanstar.schemas import RESCHEDULING_FACT
 from cleanstar.session import materialize
+from cleanstar.sinks.publish import overwrite_parts
 
 # First characters of an order number that name its part: a thousand orders each.
 PART_CHARS = 5
@@ -61,12 +62,7 @@ def read_state(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def _write(df: DataFrame, root: str, table: str) -> None:
-    """Replace the partitions that ``df`` has rows of, and leave the others alone."""
-    columns, parts = TABLES[table]
-    # Ranges put a small part into one file and split a large one over tasks.
-    spread = df.repartitionByRange(*parts, *(c for c in df.columns if c not in parts))
-    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*parts).parquet(f"{root.rstrip('/')}/{table}")
+    overwrite_parts(df, f"{root.rstrip('/')}/{table}", TABLES[table][1])
 
 
 def create_tables(spark: SparkSession, root: str) -> None:

@@ -67,10 +67,10 @@ def test_fact_merge_updates_inserts_and_deletes(spark, sf001):
         "motivo_reprogramacion_id",
         F.when(F.col("n_reprogramacion") == 2, F.lit(-1)).otherwise(F.col("motivo_reprogramacion_id")),
     ).unionByName(spark.createDataFrame([(-5, 1, None, 1)], fact.schema))
-    pub.publish(spark, root, {loads.FACT_TABLE: earlier})
+    loads.merge_fact(spark, root, earlier, dim)
     changes = loads.merge_fact(spark, root, fact, dim)
     assert changes["insert"] == 1 and changes["delete"] == 1 and changes["update"] > 0
-    assert same(pub.read_published(spark, root, loads.FACT_TABLE), fact)
+    assert same(loads.read_merged(spark, root), fact)
     again = loads.merge_fact(spark, root, fact, dim)
     assert set(again) == {"keep"}
 
@@ -113,10 +113,10 @@ def test_a_unit_is_read_from_one_version(spark, monkeypatch):
     one = spark.createDataFrame([(1,)], "id long")
     two = spark.createDataFrame([(2,)], "id long")
     pub.publish(spark, root, {"t1": one, "t2": one})
-    folders = pub.published_folders(spark, root, ["t1", "t2"])
+    version = pub.published_version(spark, root, ["t1", "t2"])
     # Another run publishes between the lookup and the reads.
     pub.publish(spark, root, {"t1": two, "t2": two})
-    monkeypatch.setattr(pub, "published_folders", lambda *_: folders)
+    monkeypatch.setattr(pub, "published_version", lambda *_: version)
     assert [t.first()[0] for t in pub.read_published_unit(spark, root, ["t1", "t2"])] == [1, 1]
 
 
@@ -130,22 +130,24 @@ def test_a_run_stopped_between_writes_publishes_nothing(spark):
     assert [t.first()[0] for t in pub.read_published_unit(spark, root, ["t1", "t2"])] == [1, 1]
 
 
-def test_merge_writes_only_changed_parts(spark):
-    root = tempfile.mkdtemp(prefix="run-merge-")
+def test_merge_writes_only_changed_parts(spark, tmp_path):
     dim = spark.createDataFrame([(1, "Clima")], "motivo_reprogramacion_id long, motivo_reprogramacion_desc string")
     schema = "otm_id long, n_reprogramacion int, fecha_inicio timestamp_ntz, motivo_reprogramacion_id long"
-    fact = spark.createDataFrame([(i, 1, None, 1) for i in range(200)], schema)
+    fact = spark.createDataFrame([(i * 500, 1, None, 1) for i in range(20)], schema)
+    files = lambda: {(f.parent.name, f.name) for f in (tmp_path / loads.FACT_TABLE).glob("parte=*/*.parquet")}
+    root = str(tmp_path)
     loads.merge_fact(spark, root, fact, dim)
-    before = set(pub.published_folders(spark, root, [loads.FACT_TABLE])[loads.FACT_TABLE])
-    changed = fact.where("otm_id <> 7").withColumn("motivo_reprogramacion_id", F.when(F.col("otm_id") == 8, 2).otherwise(1).cast("long"))
-    assert loads.merge_fact(spark, root, changed, dim) == {"keep": 198, "update": 1, "delete": 1}
-    after = set(pub.published_folders(spark, root, [loads.FACT_TABLE])[loads.FACT_TABLE])
-    assert 1 <= len(after - before) <= 2 and len(before & after) >= len(before) - 2
-    assert same(pub.read_published(spark, root, loads.FACT_TABLE), changed)
+    before = files()
+    changed = fact.where("otm_id <> 3500").withColumn("motivo_reprogramacion_id", F.when(F.col("otm_id") == 4000, 2).otherwise(1).cast("long"))
+    assert loads.merge_fact(spark, root, changed, dim) == {"keep": 18, "update": 1, "delete": 1}
+    assert {part for part, _ in files() ^ before} == {"parte=3", "parte=4"}
+    assert same(loads.read_merged(spark, root), changed)
+    loads.merge_fact(spark, root, changed.where("otm_id >= 1000"), dim)  # a part without rows
+    assert same(loads.read_merged(spark, root), changed.where("otm_id >= 1000"))
     loads.merge_fact(spark, root, changed.limit(0), dim)
-    assert pub.read_published(spark, root, loads.FACT_TABLE).count() == 0
+    assert loads.read_merged(spark, root).count() == 0
     loads.merge_fact(spark, root, fact, dim)
-    assert same(pub.read_published(spark, root, loads.FACT_TABLE), fact)
+    assert same(loads.read_merged(spark, root), fact)
 
 
 def test_catching_up_gives_the_whole_fact(spark, odd):
