@@ -2,12 +2,14 @@
 
 Passages of a file are compared with licence templates by the cosine of sparse TF-IDF
 word vectors. The templates are full licence texts, standard headers, short notices, SPDX
-lines and names. A file's passages are the whole file, its lines, and runs of words: where
-the first words of a template occur, as many words as it has. Line breaks and comment
-marks don't matter to a run, so wrapped headers and notices inside longer lines count in full.
-
-A passage can only reach the least cosine if it has one of a template's heaviest words, so
-only such passages are weighed at all. A short template also needs its numbers in the
+lines and names. A file's passages are its lines, and runs of words: where the first words
+of a template occur, as many words as it has. Line breaks and comment marks don't matter to a
+run, so wrapped headers and notices inside longer lines count in full. The whole file is a
+passage if it is short or has enough words of a full licence text.
+
+A passage can only reach the least cosine if it has one of a template's heaviest words. That is
+tested for each template, so ordinary texts give no passages. Equal passages are weighed
+once, however many files have them. A short template also needs its numbers in the
 passage, which tells versions apart. The best template of all passages is the file's own
 licence; one that names only a family (GPL without a version) counts if there is no other.
 A file without one takes the licence of the nearest directory above it, or its own, that has
@@ -21,12 +23,17 @@ licence by name. Rows that share a path get the same licence.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
 from importlib import resources
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cleanstar.llm.phrase_index import SEPARATORS, fold_case, raw_words
+from cleanstar.llm.phrase_index import SEPARATORS, fold_case, once, raw_words
 from cleanstar.session import materialize
 
 # Usual short notices by licence.
@@ -100,6 +107,8 @@ NOTICE_WORDS = 100
 NAME_WORDS = 9
 # First words of short notices, besides those of the templates.
 OPENINGS = ("released under", "distributed under", "available under")
+# Whole files of up to this many words are compared with short templates.
+SHORT_FILE_WORDS = 2 * NOTICE_WORDS
 # Names of files that license their directory.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
@@ -153,40 +162,91 @@ def _rarity(files: int, occurrences: Column) -> Column:
     return F.log(1 + (F.lit(files) + 1) / (occurrences + 1))
 
 
-def _openings(texts: list[str]) -> list[tuple[str, int, int]]:
-    """(first words, their number, words to take) of the runs to compare with the templates ``texts``."""
-    found = set()
-    for text in texts:
+@dataclass(frozen=True)
+class Clues:
+    """What a text must have to be like one of the templates.
+
+    ``keys`` has words of the short templates, one of which is needed. ``openings`` has, for
+    runs, (first words, their number, words to take, the template's keys). ``full`` has
+    (words, how many of them are needed) for each full text.
+    """
+
+    keys: list[str]
+    openings: list[tuple[str, int, int, tuple[str, ...]]]
+    full: list[tuple[list[str], int]]
+
+
+def _clues(templates: list[tuple[str, list[Row]]], min_cosine: float) -> Clues:
+    """The clues of (text, vector) templates."""
+    keys, openings, full = set(), set(), []
+    for text, vector in templates:
         words = [w for w in re.split(SEPARATORS, text.lower()) if w]
+        own = tuple(sorted(r["term"] for r in vector if r["needed"]))
+        if len(words) <= NOTICE_WORDS:
+            keys.update(own)
+        else:
+            full.append(_enough_words(vector, min_cosine))
         # A name is a licence only as a line of its own; elsewhere it may be a mere mention.
         if len(words) < NAME_WORDS and words[:1] not in (["licensed"], ["spdx"]):
             continue
         first = max(2, min(5, len(words) // 10))
-        found.add((" ".join(words[:first]), first, len(words)))
+        openings.add((" ".join(words[:first]), first, len(words), own))
         if words[:2] == ["licensed", "under"]:
-            found |= {(opening, 2, len(words)) for opening in OPENINGS}
-    return sorted(found)
-
+            openings |= {(opening, 2, len(words), own) for opening in OPENINGS}
+    return Clues(sorted(keys), sorted(openings), full)
 
-def _runs(words: Column, openings: list[tuple[str, int, int]]) -> Column:
-    """The runs of ``words`` that begin like a template, each as long as that template."""
-    known = F.array(*[F.struct(F.lit(o).alias("first"), F.lit(k).alias("k"), F.lit(n).alias("n")) for o, k, n in openings])
-    begins = sorted({o.split()[0] for o, _, _ in openings})
-    places = F.filter(F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1))), lambda i: F.get(words, i - 1).isin(begins))
-    alike = lambda i: F.filter(known, lambda o: F.array_join(F.slice(words, i, o["k"]), " ") == o["first"])
-    return F.flatten(F.transform(places, lambda i: F.transform(alike(i), lambda o: F.array_join(F.slice(words, i, o["n"]), " "))))
 
+def _enough_words(vector: list[Row], min_cosine: float) -> tuple[list[str], int]:
+    """The heaviest terms of a unit vector, and how many of them any text at ``min_cosine`` has.
 
-def _passages(files: DataFrame, needed: list[str], openings: list[tuple[str, int, int]]) -> DataFrame:
-    """(path, passage, text) of the passages with one of the ``needed`` words."""
-    heavy = F.array(*[F.lit(term) for term in needed]).cast("array<string>")
-    has_heavy = lambda text: F.arrays_overlap(F.split(F.lower(text), SEPARATORS), heavy)
-    likely = files.where(F.col("path").isNotNull() & has_heavy(F.col("text"))).select("path", "text")
-    words = F.filter(F.split(F.lower("text"), SEPARATORS), lambda w: w != "")
-    split = materialize(likely.select("path", "text", words.alias("words")))
-    parts = F.concat(F.array("text"), F.split("text", "\n"), _runs(F.col("words"), openings))
-    passages = split.select("path", F.explode(F.array_distinct(parts)).alias("text")).where(has_heavy(F.col("text")))
-    return materialize(passages.select("path", F.xxhash64("text").alias("passage"), "text").dropDuplicates(["path", "passage"]))
+    The terms that a text shares with the vector have at least the square of the cosine of its mass.
+    """
+    wanted = min_cosine * min_cosine - 1e-9
+    heavy, mass = [], 0.0
+    for row in sorted(vector, key=lambda r: -r["unit"]):
+        if mass >= 1 - wanted / 2:
+            break
+        heavy.append(row)
+        mass += row["unit"] ** 2
+    needed, covered = 0, 1 - mass
+    while covered < wanted and needed < len(heavy):
+        covered += heavy[needed]["unit"] ** 2
+        needed += 1
+    return [r["term"] for r in heavy], needed
+
+
+def _strings(values: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
+
+
+def _runs(words: Column, clues: Clues) -> Column:
+    """The runs of ``words`` that begin like a template, as long as it is, and have one of its keys."""
+    known = F.array(
+        *[F.struct(F.lit(o).alias("first"), F.lit(k).alias("k"), F.lit(n).alias("n"), _strings(keys).alias("keys")) for o, k, n, keys in clues.openings]
+    )
+    begins = sorted({o.split()[0] for o, *_ in clues.openings})
+    places = F.filter(F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1))), lambda i: F.get(words, i - 1).isin(begins))
+    run = lambda i, o: F.slice(words, i, o["n"])
+    alike = lambda i: F.filter(
+        known, lambda o: (F.array_join(F.slice(words, i, o["k"]), " ") == o["first"]) & F.arrays_overlap(run(i, o), o["keys"])
+    )
+    return F.flatten(F.transform(places, lambda i: F.transform(alike(i), lambda o: F.array_join(run(i, o), " "))))
+
+
+def _passages(files: DataFrame, clues: Clues) -> DataFrame:
+    """(path, passage, text) of the passages that may be like a template."""
+    split = files.where(F.col("path").isNotNull()).select("path", "text", once(F.split(F.lower("text"), SEPARATORS)).alias("words"))
+    keyed = F.arrays_overlap("words", _strings(clues.keys))
+    distinct = F.array_distinct("words")
+    full = reduce(or_, [F.size(F.array_intersect(distinct, _strings(terms))) >= n for terms, n in clues.full], F.lit(False))
+    marked = split.select("path", "text", "words", once(F.struct(keyed.alias("keyed"), full.alias("full"))).alias("m"))
+    marked = marked.where("m.keyed or m.full")
+    whole = F.when(F.col("m.full") | (F.size("words") <= SHORT_FILE_WORDS), F.array("text")).otherwise(_strings([]))
+    lines = F.filter(F.split("text", "\n"), lambda x: F.arrays_overlap(F.split(F.lower(x), SEPARATORS), _strings(clues.keys)))
+    words = F.filter("words", lambda w: w != "")
+    parts = marked.select("path", "text", once(words).alias("words"), whole.alias("whole"), F.when(F.col("m.keyed"), lines).otherwise(_strings([])).alias("lines"))
+    passages = parts.select("path", F.explode(F.array_distinct(F.concat("whole", "lines", _runs(F.col("words"), clues)))).alias("text"))
+    return materialize(passages.select("path", F.xxhash64("text").alias("passage"), "text"))
 
 
 def own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -196,23 +256,27 @@ def own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = MIN
     """
     vectors = template_vectors(templates, files, min_cosine)
     # The templates are few, so their words fit the plan.
-    needed = sorted(r["term"] for r in vectors.where("needed").select("term").distinct().collect())
-    openings = _openings([r["text"] for r in templates.select("text").collect()])
-    counts = _term_counts(_passages(files, needed, openings), ["path", "passage"], "text")
+    terms = defaultdict(list)
+    for row in vectors.select("template", "term", "unit", "needed").distinct().collect():
+        terms[row["template"]].append(row)
+    named = templates.select(F.xxhash64("text").alias("template"), "text").distinct().collect()
+    passages = _passages(files, _clues([(row["text"], terms[row["template"]]) for row in named], min_cosine))
+    counts = _term_counts(passages.dropDuplicates(["passage"]), ["passage"], "text")
     known = vectors.select("term", "idf").distinct()
     weighed = counts.join(known, "term", "left")
     weighed = materialize(weighed.withColumn("w", F.col("tf") * F.coalesce("idf", _rarity(files.count(), F.lit(0)))))
-    length = weighed.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    length = weighed.groupBy("passage").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
     number = F.col("term").rlike("^[0-9]+$").cast("int")
     sizes = templates.select(F.xxhash64("text").alias("template"), F.size(F.split("text", SEPARATORS)).alias("size")).distinct()
     numbers = vectors.groupBy("template").agg(F.sum(number).alias("numbers")).join(sizes, "template")
-    products = weighed.join(vectors.select("license", "template", "term", "unit"), "term").groupBy("path", "passage", "license", "template")
+    products = weighed.join(vectors.select("license", "template", "term", "unit"), "term").groupBy("passage", "license", "template")
     products = products.agg(F.sum(F.col("w") * F.col("unit")).alias("product"), F.sum(number).alias("same"))
-    cosines = products.join(length, ["path", "passage"]).withColumn("cosine", F.round(F.col("product") / F.col("length"), 6))
+    cosines = products.join(length, "passage").withColumn("cosine", F.round(F.col("product") / F.col("length"), 6))
     alike = cosines.where(F.col("cosine") >= min_cosine).join(numbers, "template")
     alike = alike.where((F.col("same") == F.col("numbers")) | (F.col("size") > NOTICE_WORDS))
     order = F.struct(F.col("license").isin(*FAMILIES).alias("family"), (-F.col("cosine")).alias("c"), (-F.col("size")).alias("s"), "license")
-    best = alike.groupBy("path").agg(F.min(order).alias("best"))
+    found = materialize(alike.groupBy("passage").agg(F.min(order).alias("best")))
+    best = passages.select("path", "passage").join(found, "passage").groupBy("path").agg(F.min("best").alias("best"))
     return best.select("path", F.col("best.license").alias("license"), (-F.col("best.c")).alias("cosine"))
 
 
