@@ -4,9 +4,12 @@ Every paragraph passes points for its length and its commas to its container, an
 of them to the container above. A container's points are discounted by its share of
 link text. The best container leads to the article: the outermost article or main element
 around it or, without one, the closest element that holds all branches with a real paragraph.
-The article is kept whole, together with siblings that score well or are text themselves; only
-branches of mere links outside the best container go. Elements that are never part of an article (menus, forms, scripts, and
-containers named as adverts, comments, sidebars and the like) are left out.
+The article is kept whole, together with siblings that score well or are text themselves, but
+without branches of mere links. Menus, forms, scripts and the like are never part of it.
+
+Class names and ids are only hints. An element named like an advert, a sidebar or comments is left
+out, unless most of the page's paragraph points lie in it: then it is a wrapper of the page, named
+for what else it holds or lacks.
 
 Each page is handled on its own inside Arrow batches, without a shuffle. Time and memory
 are linear in the page. Null, empty and text-free pages give an empty text. Broken markup
@@ -36,15 +39,22 @@ DROPPED = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Text blocks that pass their points to the element above them.
 PARAGRAPHS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
+HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 # An element that starts closes an open one of these.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-# Words in a class or id that mark an element as no part of the article.
+# Words in a class or id that hint at other content; "no-sidebar" and the like say what the rest of a page has.
+_HINT = r"(?:^|[\s_-])(?<!no-)(?<!has-)(?<!with-)(?:{})(?:$|[\s_-])"
 OTHER_CONTENT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|"
-    r"navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])",
+    _HINT.format(
+        r"ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|"
+        r"notice|pager|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
+    ),
     re.IGNORECASE,
 )
+READER_COMMENTS = re.compile(_HINT.format(r"comments?|disqus|repl(?:y|ies)|responses"), re.IGNORECASE)
+# An element that is named like other content is a wrapper if it has this share of the page's points, and signs of an article.
+WRAPPER_SHARE, SURE_WRAPPER_SHARE = 0.5, 0.9
+ARTICLE_SIGNS = frozenset(("article", "h1", "main"))
 # A sibling of the best container needs this share of its score, or a paragraph of this length.
 SIBLING_SHARE = 0.2
 SIBLING_CHARS = 80
@@ -57,6 +67,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped = ["#root"], [0], [False]
+        self.hints: list[re.Pattern | None] = [None]
         self.open = [0]
         self.text: list[str] = []
         self.link_chars = 0
@@ -85,8 +96,7 @@ class _Page(HTMLParser):
         elif tag in ("br", "img"):
             self.text.append(" ")
         if tag not in BLOCKS and tag not in DROPPED:
-            named = any(k in ("class", "id") and v and OTHER_CONTENT.search(v) for k, v in attrs)
-            if not named or tag in VOID:
+            if tag in VOID or not self.hint(tag, attrs):
                 return
         self.end_block()
         if tag in VOID:
@@ -96,18 +106,20 @@ class _Page(HTMLParser):
         if tag in CLOSES:
             self.pop_to(CLOSES[tag], _LIST_SCOPE)
         above = self.open[-1]
-        out = self.dropped[above] or tag in DROPPED or self.other(tag, attrs)
+        # A page's header goes, but not the heading of an article.
+        page_header = tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open)
         self.open.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(above)
-        self.dropped.append(out)
+        self.dropped.append(self.dropped[above] or tag in DROPPED or page_header)
+        self.hints.append(self.hint(tag, attrs))
 
-    def other(self, tag: str, attrs) -> bool:
+    def hint(self, tag: str, attrs) -> re.Pattern | None:
+        """The pattern that the element's class or id matches."""
         if tag in ("html", "body", "article", "main"):
-            return False
-        if tag == "header":  # a page's header, not the heading of an article
-            return not any(self.tags[i] in ("article", "main") for i in self.open)
-        return any(k in ("class", "id") and v and OTHER_CONTENT.search(v) for k, v in attrs)
+            return None
+        names = [v for k, v in attrs if k in ("class", "id") and v]
+        return next((p for p in (READER_COMMENTS, OTHER_CONTENT) if any(p.search(v) for v in names)), None)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -129,20 +141,44 @@ _P_SCOPE = frozenset("article aside blockquote body div footer form header li ma
 _LIST_SCOPE = frozenset("dl menu ol table ul".split())
 
 
-def _article(page: _Page, best: int, long_block: list[bool]) -> tuple[int, bool]:
-    """The element that holds the whole article around ``best``, and whether the page marks it as one."""
+def _article(page: _Page, best: int, long_block: list[bool]) -> int:
+    """The element that holds the whole article around ``best``."""
     around = [best]
     while around[-1]:
         around.append(page.parents[around[-1]])
     marked = [i for i in around if page.tags[i] in ("article", "main")]
     if marked:
-        return marked[-1], True
+        return marked[-1]
     real, branches = long_block[:], [0] * len(page.tags)
     for i in range(len(page.tags) - 1, 0, -1):
         if real[i]:
             real[page.parents[i]] = True
             branches[page.parents[i]] += 1
-    return next((i for i in reversed(around[1:]) if branches[i] > 1), best), False
+    return next((i for i in reversed(around[1:]) if branches[i] > 1), best)
+
+
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _drop_other_content(page: _Page) -> None:
+    """Drop what is named like other content, and keep wrappers of the page that only sound so."""
+    n = len(page.tags)
+    points, signs = [0.0] * n, [tag in ARTICLE_SIGNS for tag in page.tags]
+    for at, text, linked in page.blocks:
+        if linked < MAX_LINK_SHARE * len(text):
+            points[at] += _points(text)
+    for i in range(n - 1, 0, -1):
+        # Comments may outweigh the article, so they don't count.
+        if page.hints[i] is not READER_COMMENTS or signs[i]:
+            points[page.parents[i]] += points[i]
+        # Each comment may be an article element of its own.
+        signs[page.parents[i]] |= signs[i] and not (page.tags[i] == "article" and page.hints[page.parents[i]] is READER_COMMENTS)
+    for i in range(1, n):
+        share = points[i] / points[0] if points[0] else 0
+        wrapper = share > WRAPPER_SHARE and signs[i] or share > SURE_WRAPPER_SHARE and page.hints[i] is OTHER_CONTENT
+        page.dropped[i] |= page.dropped[page.parents[i]] or (page.hints[i] is not None and not wrapper)
+    page.blocks = [block for block in page.blocks if not page.dropped[block[0]]]
 
 
 def main_text(html: str) -> str:
@@ -151,11 +187,12 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    _drop_other_content(page)
     n = len(page.tags)
     score, chars, links = [0.0] * n, [0] * n, [0] * n
     long_block = [False] * n
     for at, text, linked in page.blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = _points(text)
         holder = page.parents[at] if page.tags[at] in PARAGRAPHS else at
         score[holder] += points
         if holder:
@@ -171,21 +208,23 @@ def main_text(html: str) -> str:
     best = max(range(n), key=score.__getitem__)
     if not chars[best]:
         return ""
-    top, marked = _article(page, best, long_block)
-    inside, holds_best = [False] * n, [False] * n
+    top = _article(page, best, long_block)
+    holds_best = [False] * n
     at = best
     while at:
         holds_best[at], at = True, page.parents[at]
-    kept = [False] * n
+    kept, menu = [False] * n, [False] * n
     for i in range(n):
         above = page.parents[i]
-        inside[i] = i == best or (i > 0 and inside[above])
-        linked = links[i] >= MAX_LINK_SHARE * chars[i] and page.tags[i] not in PARAGRAPHS
+        linked = chars[i] > 0 and links[i] >= MAX_LINK_SHARE * chars[i]
+        menu[i] = menu[above] or (linked and page.tags[i] not in PARAGRAPHS and not holds_best[i])
         near = i and top and above == page.parents[top]
-        chosen = near and (score[i] >= SIBLING_SHARE * score[best] or (page.tags[i] in PARAGRAPHS and links[i] < MAX_LINK_SHARE * chars[i]))
-        part = i > 0 and kept[above] and (marked or inside[i] or not linked or holds_best[i])
-        kept[i] = i == top or bool(chosen) or part
-    return "\n".join(text for at, text, _ in page.blocks if kept[at])
+        chosen = near and (score[i] >= SIBLING_SHARE * score[best] or (page.tags[i] in PARAGRAPHS and not linked))
+        kept[i] = i == top or bool(chosen) or (i > 0 and kept[above] and not menu[i])
+    blocks = [(text, kept[at], menu[at], page.tags[at] in HEADINGS) for at, text, _ in page.blocks]
+    # The heading of a list of links goes with it.
+    after = [*blocks[1:], ("", True, False, False)]
+    return "\n".join(text for (text, keep, _, heading), (_, _, listed, _) in zip(blocks, after) if keep and not (heading and listed))
 
 
 @F.arrow_udf(StringType())

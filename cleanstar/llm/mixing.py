@@ -5,8 +5,10 @@ own words; what it can't take is shared again among the others. A source takes a
 documents as often as its target allows. What remains of the target is a subset-sum
 problem over the source's documents counted by exact length:
 
-* every length gives the same share of its documents, which keeps the mix representative;
-* the small budget left over is fitted by dynamic programming over the remaining counts.
+* every length gives the same share of its documents. Parts of a document that are owed are
+  passed on to the next shorter length, so that short and long documents stay in proportion;
+* the last few documents' worth of words is fitted by dynamic programming over the remaining
+  counts, taking the lengths in a seeded order.
 
 The selected number of documents of a length is then filled in the order of a seeded
 hash, so reruns agree. Large groups of equal length are cut into cells by that hash:
@@ -31,8 +33,8 @@ from cleanstar.session import materialize
 MAX_REPEATS = 3
 # Documents of one source and length that are ranked in one task.
 CELL_ROWS = 5_000
-# Largest leftover budget, in words, that dynamic programming fits exactly.
-FIT_WORDS = 1 << 16
+# Average documents' worth of words that dynamic programming fits exactly.
+FITTED_DOCS = 12
 
 
 def word_count(text: Column) -> Column:
@@ -65,23 +67,24 @@ def source_targets(weighted: DataFrame, max_repeats: int = MAX_REPEATS) -> DataF
     return weighted.withColumn("target", F.least(limit.cast("double"), F.col("weight") * level))
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come closest to ``budget`` from below."""
-    total = int(lengths @ counts)
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 17) -> np.ndarray:
+    """How many documents of each length to take so that their words come close to ``budget`` from below.
+
+    Budgets of up to FITTED_DOCS average documents are met as closely as the lengths allow.
+    """
+    total, n = int(lengths @ counts), int(counts.sum())
     if budget >= total:
         return counts.copy()
-    taken = np.array([int(c) * budget // total for c in counts.tolist()], np.int64)
-    left = budget - int(lengths @ taken)
-    # Long documents first, until what is left is small enough to fit exactly.
-    for k in np.argsort(-lengths, kind="stable"):
-        if left <= FIT_WORDS:
-            break
-        more = min(int(counts[k] - taken[k]), (left - FIT_WORDS) // int(lengths[k]) + 1, left // int(lengths[k]))
-        taken[k] += more
-        left -= more * int(lengths[k])
-    left_fit = min(left, FIT_WORDS)
+    shared = max(0, budget - FITTED_DOCS * total // n)
+    taken, owed = np.zeros(len(lengths), np.int64), 0
+    for k in np.argsort(-lengths, kind="stable").tolist():
+        owed += int(counts[k]) * int(lengths[k]) * shared  # words, times ``total`` to stay whole
+        taken[k] = min(int(counts[k]), owed // (int(lengths[k]) * total))
+        owed -= int(taken[k]) * int(lengths[k]) * total
+    left_fit = budget - int(lengths @ taken)
     # used[k][b]: documents of the k-th length in some selection of b words, -1 if none.
-    usable = [k for k in np.argsort(lengths, kind="stable") if lengths[k] <= left_fit and counts[k] > taken[k]]
+    order = np.random.default_rng(seed).permutation(len(lengths)).tolist()
+    usable = [k for k in order if lengths[k] <= left_fit and counts[k] > taken[k]]
     reached = np.zeros(left_fit + 1, bool)
     reached[0] = True
     layers = []
@@ -95,13 +98,13 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         steps = np.arange(rows)[:, None]
         last = np.maximum.accumulate(np.where(grid, steps, -(most + 1)), axis=0)
         used = (steps - last).reshape(-1)[: left_fit + 1]
-        layers.append((k, np.where(used <= most, used, -1).astype(np.int32)))
+        layers.append((k, np.where(used <= most, used, -1).astype(np.min_scalar_type(-rows - 1))))
         reached = layers[-1][1] >= 0
         if reached[left_fit]:
             break
     at = int(np.flatnonzero(reached)[-1])
     for k, used in reversed(layers):
-        taken[k] += used[at]
+        taken[k] += int(used[at])
         at -= int(used[at]) * int(lengths[k])
     return taken
 

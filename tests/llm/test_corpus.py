@@ -145,6 +145,28 @@ def test_main_text_keeps_all_sections(html, text):
     assert html_text.main_text(html).split("\n") == text
 
 
+LINKS = "<ul><li><a href=x>Tides</a><li><a href=y>Harbour news</a></ul>"
+
+
+@pytest.mark.parametrize("name", ["site no-sidebar", "has-sidebar", "page with-banner", "social-science", "layout_no-comments", "widget"])
+def test_wrappers_named_for_other_content_keep_their_article(name):
+    page = f"<body><div class='{name}'><h1>Ponds</h1>{f'<p>{LONG}' * 3}<div class=sidebar><p>{LONG}</div></div></body>"
+    assert html_text.main_text(page).split("\n") == ["Ponds", LONG, LONG, LONG]
+
+
+@pytest.mark.parametrize("name", ["sidebar", "comments", "replies", "reply-list"])
+def test_other_content_goes_even_if_it_is_longer(name):
+    other = "".join(f"<article><p>{i} {LONG}</article>" for i in range(9)) if name != "sidebar" else f"<p>{LONG}"
+    page = f"<body><div><h1>Ponds</h1>{f'<p>{LONG}' * 2}</div><section class='{name}'>{other}</section></body>"
+    assert html_text.main_text(page).split("\n") == ["Ponds", LONG, LONG]
+
+
+def test_lists_of_links_in_the_main_part_go():
+    page = f"<main>{LINKS}<div><h1>Ponds</h1><p>{LONG}<h2>Fish</h2><p>{LONG} <a>More</a></div><h2>More stories</h2>{LINKS}</main>"
+    assert html_text.main_text(page).split("\n") == ["Ponds", LONG, "Fish", f"{LONG} More"]
+    assert html_text.main_text(f"<main>{LINKS}<p>{LONG}<p>{LONG}<h2>More stories</h2>{LINKS}</main>").split("\n") == [LONG, LONG]
+
+
 def test_pages_without_html(spark):
     df = spark.createDataFrame([(1, "u", None), (2, None, "<p>x</p>")], "page_id long, url string, html string")
     assert [tuple(r) for r in html_text.extract_pages(df).orderBy("page_id").collect()] == [(1, "u", "", 0), (2, None, "x", 1)]
@@ -152,18 +174,45 @@ def test_pages_without_html(spark):
 
 def test_budget_fit_is_exact_for_small_budgets():
     rng = np.random.default_rng(2)
-    for _ in range(60):
+    for _ in range(200):
         lengths = np.unique(rng.integers(2, 30, 5))
         counts = rng.integers(1, 6, len(lengths))
-        budget = int(rng.integers(0, lengths @ counts + 1))
+        total = int(lengths @ counts)
+        budget = int(rng.integers(0, min(total, mixing.FITTED_DOCS * total // counts.sum()) + 1))
         taken = mixing.fit_budget(lengths, counts, budget)
         assert (0 <= taken).all() and (taken <= counts).all()
         sums = {0}
-        # The fit completes a proportional share, so no better sum may lie above that share.
-        share = counts * budget // int(lengths @ counts)
-        for n, more in zip(lengths.tolist(), (counts - share).tolist()):
-            sums = {s + k * n for s in sums for k in range(more + 1)}
-        assert lengths @ taken == max(s for s in sums if s <= budget - lengths @ share) + lengths @ share
+        for n, most in zip(lengths.tolist(), counts.tolist()):
+            sums = {s + k * n for s in sums for k in range(most + 1)}
+        assert lengths @ taken == max(s for s in sums if s <= budget)
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.9])
+def test_short_and_long_documents_are_mixed_alike(share):
+    sizes = np.random.default_rng(8).lognormal(5.5, 1.1, 3000).astype(int).clip(1, 20_000)
+    lengths, counts = np.unique(sizes, return_counts=True)
+    budget = int(share * sizes.sum())
+    taken = mixing.fit_budget(lengths, counts, budget)
+    assert 0 <= budget - lengths @ taken <= 5
+    for half in (lengths <= np.median(sizes), lengths > np.median(sizes)):
+        assert abs(taken[half].sum() / counts[half].sum() - share) < 0.05
+
+
+def test_targets_match_a_plain_calculation(spark):
+    """A made-up small source reaches three times its size, and the others share the rest by weight."""
+    sizes = [("a", 100), ("b", 900), ("c", 4000), ("d", 50), (None, 1000)]
+    table = spark.createDataFrame(sizes, "source string, source_size long")
+    got = {r["source"]: r["target"] for r in mixing.source_targets(mixing.cycled_weights(table)).collect()}
+    weights, limits = dict(zip("abcd", (1, 2, 3, 1))) | {None: 2}, {s: 3.0 * n for s, n in sizes}
+    full: set = set()
+    while True:
+        left = sum(n for _, n in sizes) - sum(limits[s] for s in full)
+        want = {s: left * w / sum(weights[x] for x in weights if x not in full) for s, w in weights.items() if s not in full}
+        if not (over := {s for s, t in want.items() if t > limits[s]}):
+            break
+        full |= over
+    want |= {s: limits[s] for s in full}
+    assert full and got == pytest.approx(want)
 
 
 def test_mix_reaches_targets_with_hot_lengths(spark, docs, empty):
