@@ -28,6 +28,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ from pyspark.sql import functions as F
 from cleanstar.session import scratch_dir
 
 FRAME_BYTES = 16
-# Distinct words whose ids a task remembers before it starts anew.
+# Distinct words whose ids a worker remembers, also from task to task, before it starts anew.
 REMEMBERED_WORDS = 500_000
 # New words encoded in one call; longer calls take more time per word.
 LEARNED_TOGETHER = 50
@@ -74,7 +75,7 @@ def open_store(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 class WordEncoder:
-    """Encodes texts, each distinct word (split at ASCII white space) only once."""
+    """Encodes texts, each distinct word (split at ASCII white space, A-Z in lower case) only once."""
 
     def __init__(self, path: str, by_word: bool) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -106,7 +107,7 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         known = self.known
-        split = [t.encode("utf-8").split() for t in texts]
+        split = [t.encode("utf-8").lower().split() for t in texts]
         found = [list(map(known.get, words)) for words in split]
         new = {w for words, ids in zip(split, found) if None in ids for w, x in zip(words, ids) if x is None}
         if new:
@@ -115,13 +116,19 @@ class WordEncoder:
         return [b"".join(ids) for ids in found]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str, by_word: bool) -> WordEncoder:
+    """The Python worker's encoder, which its next task finds with the words learned so far."""
+    return WordEncoder(path, by_word)
+
+
 def write_token_records(
     docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 1, by_word: bool = False
 ) -> DataFrame:
     """Write the records of (doc_id, text) rows under ``folder`` and return their offset index.
 
     ``tokenizer_path`` must exist on every worker. ``by_word`` may be set for tokenizers
-    that drop white space, whose words are encoded alike in any text: repeated words
+    that drop white space and case, whose words are encoded alike in any text: repeated words
     then cost a lookup. The index is stored at ``<folder>/index``, the files in
     ``<folder>/records``. The folder must be new.
     """
@@ -133,7 +140,7 @@ def write_token_records(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
-        encoder = WordEncoder(tokenizer_path, by_word)
+        encoder = worker_encoder(tokenizer_path, by_word)
         end = np.array([end_id], encoder.width).tobytes()
         size = len(end)
         name = f"{shard:06d}-{uuid.uuid4().hex}.rec"
