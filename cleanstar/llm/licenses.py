@@ -238,7 +238,11 @@ def _passages(files: DataFrame, clues: Clues) -> DataFrame:
     split = files.where(F.col("path").isNotNull()).select("path", "text", once(F.split(F.lower("text"), SEPARATORS)).alias("words"))
     keyed = F.arrays_overlap("words", _strings(clues.keys))
     distinct = F.array_distinct("words")
-    full = reduce(or_, [F.size(F.array_intersect(distinct, _strings(terms))) >= n for terms, n in clues.full], F.lit(False))
+    shared = lambda terms: F.size(F.array_intersect(distinct, _strings(terms)))
+    full = reduce(or_, [shared(terms) >= n for terms, n in clues.full], F.lit(False))
+    # Few texts have as many words of all full texts together, so most are tested once.
+    least = min((n for _, n in clues.full), default=0)
+    full = F.when(shared(sorted({t for terms, _ in clues.full for t in terms})) >= least, full).otherwise(False)
     marked = split.select("path", "text", "words", once(F.struct(keyed.alias("keyed"), full.alias("full"))).alias("m"))
     marked = marked.where("m.keyed or m.full")
     whole = F.when(F.col("m.full") | (F.size("words") <= SHORT_FILE_WORDS), F.array("text")).otherwise(_strings([]))
