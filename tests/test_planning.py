@@ -11,6 +11,7 @@ import pytest
 
 from cleanstar.plans import fact_history, item_demand, planning_sql, repairs
 from cleanstar.plans import purchase_queries as pq
+from cleanstar.schemas import INPUT_SCHEMAS
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck_for, sf_dir
 
@@ -137,3 +138,13 @@ def test_kits_are_all_frequent_sets(spark, sf001):
         assert r.elevacion == pytest.approx(r.soporte / chance)
     empty = spark.createDataFrame([], "numero_ot string, items array<string>")
     assert item_demand.frequent_kits(empty).count() == 0
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    for name, schema in INPUT_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (
+        fact_history.rescheduling_fact_history, fact_history.schedule_compliance_by_month, repairs.work_order_number_repair,
+        repairs.reason_to_current_dimension, item_demand.item_demand_forecast, item_demand.spare_part_kits,
+    ):
+        assert query(spark, str(tmp_path)).count() == 0, query.__name__
