@@ -8,9 +8,11 @@
    member of its bucket, chosen by a hash that differs from band to band, if the joint
    likelihood of the two sketches doesn't rule similarity out. That gives groups that
    hold every likely link, without listing pairs.
-4. Inside the groups, the full sets are compared exactly. A large group is cut into blocks
-   that are compared two at a time in separate tasks. Each task ties the documents that its
-   confirmed links connect to the smallest of them, never more edges than documents.
+4. Inside the groups, the full sets are compared exactly. A large group is cut into blocks.
+   Each block is compared within itself and with a few guides, which tie near copies in
+   different blocks together. Only documents that this leaves outside the largest linked
+   part of their group are then compared with the whole group. Each task ties the documents
+   that its confirmed links connect to the smallest of them, never more edges than documents.
 5. Connected components of the confirmed links give the result.
 
 With 32 bands of 4 registers, a pair at similarity 0.8 shares no bucket with a probability
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanstar.operators.graph import connected_components
@@ -42,9 +44,8 @@ LOOSE_SIMILARITY = 0.35
 # Documents and shingles per block of a large group.
 BLOCK_DOCS, BLOCK_SHINGLES = 1024, 1 << 21
 REMEMBERED_WORDS = 300_000
-# log2 of the bits in the filter of group members. Its size is fixed; past some 10 million
-# members it lets more other documents through, and the join still decides.
-FILTER_BITS = 26
+# Members of a large group that are compared with all others first.
+GUIDES = 16
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -201,36 +202,55 @@ def _forest(ids: list, sets: list[np.ndarray], block: np.ndarray, percent: int)
     return found
 
 
-def possible_member(members: DataFrame, key: str):
-    """A test of a column that is true for all of ``members[key]`` and for few other values.
+def _blocks(n: Column, shingles: Column) -> Column:
+    """Number of blocks that ``n`` documents with so many shingles are cut into."""
+    return F.greatest(F.ceil(n / BLOCK_DOCS), F.ceil(shingles / BLOCK_SHINGLES)).cast("int")
 
-    It keeps the texts of documents outside any group from being shuffled.
-    """
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << FILTER_BITS))
-    slots = members.select(slot(F.col(key)).alias("s"))
-    byte = slots.groupBy((F.col("s") / 8).cast("int").alias("at"))
-    table = byte.agg(F.expr("bit_or(shiftleft(1, int(s % 8)))").alias("bits")).toArrow()
-    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    bits[np.asarray(table["at"])] = np.asarray(table["bits"])
 
-    @F.arrow_udf("boolean")
-    def member(slots: pa.Array) -> pa.Array:
-        at = np.asarray(slots.fill_null(0))
-        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+def _meeting(i: Column, j: Column, side: int) -> Column:
+    return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), F.lit(side).alias("side"))
 
-    return lambda column: member(slot(column))
 
+def first_meetings(groups: DataFrame) -> DataFrame:
+    """(member, component, n_shingles, block, blocks, meetings) of the groups' documents.
 
-def confirmed_links(docs: DataFrame, groups: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
-    """(src, dst) links that span the true components inside each group.
-
-    ``groups`` has (doc_id, component, n_shingles) of the documents to compare.
+    A document meets its own block. A large group also has some guides that meet all its blocks.
     """
     totals = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("size") / BLOCK_SHINGLES)).cast("int")
-    totals = totals.where("n > 1").select("component", blocks.alias("blocks"))
+    totals = totals.where("n > 1").select("component", _blocks(F.col("n"), F.col("size")).alias("blocks"))
     placed = groups.join(totals, "component").withColumn("block", F.pmod(F.hash("doc_id"), F.col("blocks")))
-    placed = materialize(placed.select(F.col("doc_id").alias("_id"), "component", "block", "blocks"))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(GUIDES)).alias("slot")
+    guides = placed.where("blocks > 1").groupBy("component", slot).agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("guide"))
+    placed = placed.join(guides.select("guide"), F.col("doc_id") == F.col("guide"), "left")
+    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    met = F.when(F.col("guide").isNotNull(), all_blocks).otherwise(F.array("block"))
+    meetings = F.transform(met, lambda i: _meeting(i, F.lit(0), 0)).alias("meetings")
+    return placed.select(F.col("doc_id").alias("member"), "component", "n_shingles", "block", "blocks", meetings)
+
+
+def second_meetings(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """(member, component, meetings) for what the first links leave apart in large groups.
+
+    The documents outside the largest linked part of their group meet all its documents.
+    """
+    large = placed.where("blocks > 1").drop("meetings")
+    inside = links.join(large.select(F.col("member").alias("src")), "src", "left_semi")
+    parts = connected_components(inside).select(F.col("node").alias("member"), F.col("component").alias("_part"))
+    members = large.join(parts, "member", "left").withColumn("part", F.coalesce("_part", "member")).drop("_part")
+    sizes = members.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    main = sizes.groupBy("component").agg(F.max(F.struct("n", "size", "part")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    rest = _blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size"))
+    main = main.where(F.col("n") > F.col("main.n")).select("component", F.col("main.part").alias("main"), rest.alias("rests"))
+    members = members.join(main, "component")
+    rests, blocks = F.sequence(F.lit(0), F.col("rests") - 1), F.sequence(F.lit(0), F.col("blocks") - 1)
+    as_member = F.transform(rests, lambda i: _meeting(i, F.col("block"), 1))
+    own = F.pmod(F.xxhash64("member"), F.col("rests"))
+    as_rest = F.when(F.col("part") != F.col("main"), F.transform(blocks, lambda j: _meeting(own, j, 0)))
+    return members.select("member", "component", F.concat(as_member, F.coalesce(as_rest, F.array())).alias("meetings"))
+
+
+def links_of_meetings(docs: DataFrame, placed: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """(src, dst) links that span the true components of the documents that meet."""
 
     @F.arrow_udf("binary")
     def full_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -241,23 +261,35 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words_per_shingle: int,
             if len(hashes) > REMEMBERED_WORDS:
                 hashes.clear()
 
-    texts = docs.select("doc_id", "text").where(possible_member(placed, "_id")(F.col("doc_id")))
-    texts = texts.join(placed, F.col("doc_id") == F.col("_id"))
-    sets = texts.select("doc_id", "component", "block", "blocks", full_set("text").alias("shingles"))
-    # Block i meets every block j: the document goes to the pairs (i, j) and (j, i), i <= j.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = sets.withColumn("other", other).select(
-        "doc_id", "component", "block", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
-    )
+    # The members grow with the documents, so they are never broadcast.
+    members = placed.select("member", "component", "meetings").hint("merge")
+    texts = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("member"))
+    sets = texts.select("doc_id", "component", "meetings", full_set("text").alias("shingles"))
+    met = sets.select("doc_id", "component", "shingles", F.explode("meetings").alias("m")).select("*", "m.*").drop("m")
 
     def compare(table: pa.Table) -> pa.Table:
         # Rows that share an id keep the union of their links by meeting as equal ids.
         ids, sets = table["doc_id"].to_pylist(), [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-        links = _forest(ids, sets, np.asarray(table["block"]), percent) if len(ids) > 1 else []
+        links = _forest(ids, sets, np.asarray(table["side"]), percent) if len(ids) > 1 else []
         src, dst = zip(*links) if links else ((), ())
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
-    return pairs.groupBy("component", "i", "j").applyInArrow(compare, "src long, dst long")
+    return met.groupBy("component", "i", "j").applyInArrow(compare, "src long, dst long")
+
+
+def confirmed_links(docs: DataFrame, groups: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """(src, dst) links that span the true components inside each group.
+
+    ``groups`` has (doc_id, component, n_shingles) of the documents to compare.
+    """
+    placed = materialize(first_meetings(groups))
+    links = materialize(links_of_meetings(docs, placed, words_per_shingle, percent))
+    if placed.where("blocks > 1").isEmpty():
+        return links
+    apart = materialize(second_meetings(placed, links))
+    if apart.isEmpty():
+        return links
+    return links.unionByName(materialize(links_of_meetings(docs, apart, words_per_shingle, percent)))
 
 
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -275,8 +307,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
     classes = materialize(classes.where(F.col("doc_id").isNotNull()))
     groups = connected_components(likely_links(classes)).withColumnRenamed("node", "doc_id")
     groups = groups.join(classes.select("doc_id", "n_shingles"), "doc_id")
-    links = materialize(confirmed_links(docs, groups, words_per_shingle, percent))
-    found = connected_components(links)
+    found = connected_components(confirmed_links(docs, groups, words_per_shingle, percent))
     merged = classes.select("set_key", F.col("doc_id").alias("node")).join(found, "node", "left")
     merged = merged.select(F.col("set_key").alias("_key"), F.coalesce("component", "node").alias("_component"))
     joined = sketched.join(merged, F.col("set_key") == F.col("_key"), "left")

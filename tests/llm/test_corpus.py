@@ -252,23 +252,62 @@ def shingles(text: str | None, n: int) -> frozenset:
     return frozenset(tuple(words[k : k + n]) for k in range(max(1, len(words) - n + 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize("block", [1024, 4])
-def test_near_duplicates_match_all_pairs(docs, empty, monkeypatch, block):
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block)
-    sets = [shingles(t, 2) for t in made_up_texts()]
+def all_pairs_components(texts: list[str | None], n: int) -> dict:
+    """{id: (set size, smallest linked id, kept)} by comparing every pair."""
+    sets = [shingles(t, n) for t in texts]
     root = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j in range(i):
             if a and sets[j] and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
+    return {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
+
+
+def found_components(docs) -> dict:
     got = by_id(near_duplicates.near_duplicate_groups(docs, words_per_shingle=2))
-    assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == {
-        i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)
-    }
+    return {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()}
+
+
+def test_near_duplicates_match_all_pairs(docs, empty):
+    assert found_components(docs) == all_pairs_components(made_up_texts(), 2)
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_large_group_of_several_kinds_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 8)
+    monkeypatch.setattr(near_duplicates, "GUIDES", 2)
+    rng = random.Random(5)
+    common, tails = prose(rng, 90), [prose(rng, 40) for _ in range(4)]
+    # Made-up copies of four texts that share a long passage, each with a few changed words.
+    texts = [f"{common} {tails[i % 7 % 4]}".split() for i in range(90)]
+    texts = [" ".join(w if rng.random() > 0.03 else rng.choice(WORDS) for w in t) for t in texts]
+    expected = all_pairs_components(texts, 2)
+    assert len({c for _, c, _ in expected.values()}) > 4
+    assert found_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == expected
+
+
+def test_meetings_do_not_grow_with_the_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 50)
+    for n in (1_000, 10_000):
+        group = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(0).alias("component"), F.lit(9).alias("n_shingles"))
+        placed = near_duplicates.first_meetings(group)
+        met = placed.agg(F.sum(F.size("meetings")), F.count_if(F.size("meetings") > 1)).first()
+        assert met[1] == near_duplicates.GUIDES
+        assert met[0] <= n * (1 + near_duplicates.GUIDES / 50)
+
+
+def test_one_of_each_group_of_copies_stays(spark, empty):
+    rng = random.Random(8)
+    text = prose(rng, 300)
+    rows = [(4, text), (2, text + " end"), (9, text), (7, prose(rng, 50)), (5, None), (6, ""), (None, "no id"), (8, "")]
+    docs = spark.createDataFrame([(i, t, "own") for i, t in rows], "doc_id long, text string, component string")
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert {r["doc_id"] for r in left.collect()} == {2, 5, 6, 7, 8, None}
+    assert near_duplicates.drop_near_duplicates(empty).count() == 0
+
+
 def test_sketch_estimates_similarity():
     a, b = np.arange(4000, dtype=np.uint64), np.arange(1000, 5000, dtype=np.uint64)
     mix = lambda x: (x + np.uint64(1)) * near_duplicates._MIX * (x + np.uint64(7))
