@@ -133,7 +133,8 @@ def likely_links(classes: DataFrame) -> DataFrame:
     rank = F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")
     hubs = members.groupBy("bucket").agg(F.min(rank).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     hubs = hubs.select("bucket", F.col("hub.doc_id").alias("dst"))
-    pairs = members.join(hubs, "bucket").where(F.col("doc_id") != F.col("dst"))
+    # Buckets and sketches grow with the documents, so they are never broadcast.
+    pairs = members.join(hubs.hint("merge"), "bucket").where(F.col("doc_id") != F.col("dst"))
     pairs = pairs.select(F.col("doc_id").alias("src"), "dst").distinct()
     sides = [classes.select(F.col("doc_id").alias(c), F.struct("n_shingles", "registers").alias(f"_{c}")) for c in ("src", "dst")]
 
@@ -147,7 +148,7 @@ def likely_links(classes: DataFrame) -> DataFrame:
         found = [joint_similarity(*(x[i : i + 4096] for x in (*rows, *sizes))) for i in parts]
         return pa.array(np.concatenate(found))
 
-    sketched = pairs.join(sides[0], "src").join(sides[1], "dst")
+    sketched = pairs.join(sides[0].hint("merge"), "src").join(sides[1].hint("merge"), "dst")
     return sketched.where(similarity("_src", "_dst") >= LOOSE_SIMILARITY).select("src", "dst")
 
 
