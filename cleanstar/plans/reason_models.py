@@ -73,7 +73,7 @@ def fit_reason_model(labelled: DataFrame, min_support: int = MIN_SUPPORT) -> cla
 
 def learned_reason_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted reason and confidence for every extracted row whose reason is missing."""
-    data = labelled_rows(job.weighted_extract(read_input(spark, data_dir, "historico_ot"), job.IMPUTATION_COLUMNS))
+    data = labelled_rows(job.extract_rows(read_input(spark, data_dir, "historico_ot"), job.IMPUTATION_COLUMNS))
     model = fit_reason_model(data)
     missing = data.where(F.col("motivo_limpio").isNull()).dropDuplicates(["row_id"])
     predicted = classify.predict_backoff(missing, model, "motivo_predicho", "confianza")

@@ -26,13 +26,13 @@ def _work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputed_rows(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     """Weighted rows with their reason and its source; ``more`` names further extract columns."""
-    return job.weighted_imputation(job.weighted_extract(_history(spark, data_dir), [*job.IMPUTATION_COLUMNS, *more]))
+    return job.weighted_imputation(job.extract_rows(_history(spark, data_dir), [*job.IMPUTATION_COLUMNS, *more]))
 
 
 def history_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance-order history rows after each order's first scheduling, renamed and ordered."""
     cols = list(job.EXTRACT_COLUMNS.values())
-    extract = job.weighted_extract(_history(spark, data_dir), cols)
+    extract = job.extract_rows(_history(spark, data_dir), cols)
     out = job.expanded(extract, cols, index="_copy")
     return out.orderBy(
         F.col("otm_desc").asc(), F.col("fecha_inicio").asc_nulls_last(), F.col("row_id").asc(), F.col("_copy")
@@ -42,7 +42,7 @@ def history_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_order_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history row with a work-order number, numbered 1..n within its number."""
     history = _history(spark, data_dir).where(F.col("numero_otm").isNotNull())
-    weighted = sequence.collapse_copies(history.select("numero_otm", "row_id", "fecha_inicio"))
+    weighted = history.select("numero_otm", "row_id", "fecha_inicio", F.lit(1).cast("long").alias(COPIES))
     numbered = sequence.number_rows(
         weighted, ["numero_otm"], sequence.sort_key("fecha_inicio", "row_id"), "rn", weight=COPIES
     )
@@ -116,7 +116,7 @@ def orphan_reschedulings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_cleaning_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reasons present before cleaning, after trimming and after imputation (one row)."""
-    imputed = imputed_rows(spark, data_dir, job.DIM_DESC)
+    imputed = imputed_rows(spark, data_dir, job.HAS_REASON)
     w = F.col(COPIES)
     src = F.col("fuente")
 
@@ -125,7 +125,7 @@ def reason_cleaning_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = imputed.agg(
         F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("filas"),
-        total(F.col("motivo_reprogramacion_desc").isNotNull()).alias("crudos"),
+        total(F.col(job.HAS_REASON)).alias("crudos"),
         total(src == job.OBSERVED).alias("limpios"),
         total(src.isin("actividad", "estado")).alias("imputados"),
         total(src == job.NO_REASON).alias("sin_motivo"),

@@ -117,7 +117,7 @@ def _has_reason(df: DataFrame, votes: DataFrame) -> DataFrame:
 def _renumber(spark: SparkSession, root: str, parts: set[str], work_orders: DataFrame, votes: DataFrame, batch_id: int) -> None:
     """Compute the reschedulings of whole ``parts`` anew."""
     history = read_state(spark, root, "historia").where(F.col(PART).isin(*parts) & (F.col(BATCH) <= batch_id)).drop(BATCH)
-    extract = materialize(sequence.drop_first_occurrence(sequence.collapse_copies(history), ["otm_desc"], rjob.occurrence_order()))
+    extract = materialize(sequence.drop_first_occurrence(history.withColumn(COPIES, F.lit(1).cast("long")), ["otm_desc"], rjob.occurrence_order()))
     reason = [*LEVELS, rjob.CLEAN_REASON]
     seen = extract.groupBy(PART, *reason).agg(F.min(rjob.history_order("otm_desc")).alias("o"))
     order = [F.col("o._v0").alias("otm_desc"), F.col("o._v1").alias("fecha_inicio"), F.col("o._v2").alias("row_id")]

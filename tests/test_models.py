@@ -70,7 +70,7 @@ def test_near_duplicate_groups_small(spark):
 
 
 def test_learned_imputation_beats_mode_rule_on_held_out_rows(spark, sf001):
-    data = rm.labelled_rows(job.weighted_extract(read_input(spark, sf001, "historico_ot")))
+    data = rm.labelled_rows(job.extract_rows(read_input(spark, sf001, "historico_ot")))
     labelled = data.where(F.col("motivo_limpio").isNotNull())
     held = (F.abs(F.xxhash64("row_id", F.lit(11))) % 100) < 20
     train, test = labelled.where(~held), labelled.where(held)

@@ -119,6 +119,27 @@ def test_drop_first_occurrence_removes_one_copy(spark):
     assert got == [("A", 1, 2), ("A", 3, 1), ("C", 5, 2)]
 
 
+def test_drop_first_occurrence_shuffles_rows_once(spark, monkeypatch):
+    """Whole rows meet one exchange, whatever their number, and are not aggregated."""
+    written = []
+    monkeypatch.setattr(sequence, "materialize", lambda df: written.append(df) or df)
+    df = _frame(spark, _rows(300)).withColumn("note", F.concat("k", F.lit(" note")))
+    sequence.drop_first_occurrence(df, ["k"], sequence.order_struct("d", "rid", nulls_last=["d"]))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "note" in line]
+
+
+def test_only_large_groups_are_spread_over_ranges(spark, monkeypatch):
+    ranged = []
+    plain = sequence._ranged_positions
+    monkeypatch.setattr(sequence, "_ranged_positions", lambda df, *args: ranged.append(df) or plain(df, *args))
+    rows = _rows(500)
+    numbered = sequence.number_rows(_frame(spark, rows), ["k"], sequence.sort_key("d", "rid"), "n", "copies", 8, 100)
+    assert numbered.count() == sum(w for *_, w in rows)
+    assert [r["k"] for r in ranged[0].select("k").distinct().collect()] == ["HOT"]
+
+
 def test_collapse_copies_counts_identical_rows(spark):
     df = spark.createDataFrame([("x", 1), ("x", 1), ("y", 1), (None, None), (None, None)], "a string, b int")
     got = sorted(sequence.collapse_copies(df).collect(), key=lambda r: (r["a"] is None, r["a"] or ""))
