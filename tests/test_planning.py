@@ -65,6 +65,18 @@ def test_replaced_first_rows_and_repeated_loads(spark, tmp_path):
     assert Counter(rows_of_spark(fact_history.read_versions(spark, path))) == whole
 
 
+def test_months_number_only_what_they_change(spark, monkeypatch):
+    """An order that gets a later row each month has one row numbered a month, not all of them again."""
+    numbered = []
+    plain = fact_history.sequence.number_rows
+    monkeypatch.setattr(fact_history.sequence, "number_rows", lambda df, *args, **more: numbered.append(df.count()) or plain(df, *args, **more))
+    days = [dt.datetime(2022 + m // 12, m % 12 + 1, 5) for m in range(25)]
+    history = spark.createDataFrame([(i, "f", "e", "a", "s", None, "M1", day, "x", day) for i, day in enumerate(days)], HISTORY)
+    versions = fact_history.fact_versions(history, spark.createDataFrame([(7, "M1")], "otm_id long, otm_desc string"))
+    assert versions.count() == 24
+    assert numbered == [24]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize(
     "query,reference",
