@@ -12,7 +12,7 @@ looked up when the star is read:
   sums give the modes without reading old history. The earliest rows don't vote, so a
   replaced one adds its vote late.
 * ``apariciones``: the first rescheduling with each reason, or with none, per activity and state.
-* ``reprogramaciones``: the numbered reschedulings, with their own reason or none.
+* ``reprogramaciones``: the numbered reschedulings, with their own reason or else their activity and state.
 
 The last two are kept in parts by the beginning of the order number, which new orders extend.
 A batch rewrites the parts of its orders, and those where a row without a reason gets one for
@@ -123,7 +123,9 @@ def _renumber(spark: SparkSession, root: str, parts: set[str], work_orders: Data
     order = [F.col("o._v0").alias("otm_desc"), F.col("o._v1").alias("fecha_inicio"), F.col("o._v2").alias("row_id")]
     _write(seen.select(*order, *reason, PART), root, "apariciones")
     matched = rows.parent_lookup(_has_reason(extract, votes), work_orders, "otm_desc", "otm_desc", "otm_id")
-    matched = matched.select("otm_id", "row_id", "fecha_inicio", *reason, PART, COPIES)
+    # Activity and state only serve rows without a reason of their own.
+    levels = [F.when(F.col(rjob.CLEAN_REASON).isNull(), F.col(level)).alias(level) for level in LEVELS]
+    matched = matched.select("otm_id", "row_id", "fecha_inicio", *levels, rjob.CLEAN_REASON, PART, COPIES)
     numbered = sequence.number_rows(matched, ["otm_id"], sequence.sort_key("fecha_inicio", "row_id"), "n_reprogramacion", weight=COPIES)
     number = F.col("n_reprogramacion").cast("int").alias("n_reprogramacion")
     _write(numbered.select("otm_id", number, "fecha_inicio", *reason, PART), root, "reprogramaciones")
