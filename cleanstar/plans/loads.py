@@ -161,7 +161,7 @@ def etl_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_input(spark, data_dir, "historico_ot")
-    return rjob.reason_dimension(rjob.weighted_imputation(rjob.extract_rows(history, rjob.IMPUTATION_COLUMNS)))
+    return rjob.numbered_reasons(history)[-1].select(rjob.DIM_ID, rjob.DIM_DESC)
 
 
 def reason_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:

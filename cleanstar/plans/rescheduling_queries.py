@@ -88,7 +88,7 @@ def rescheduling_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescheduling_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run counts: extracted, unimputed, orphans, dimension rows and loaded rows."""
-    return job.load_counts(imputed_rows(spark, data_dir), _work_orders(spark, data_dir))
+    return job.run_rescheduling(_history(spark, data_dir), _work_orders(spark, data_dir)).counts
 
 
 def imputation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,3 +144,37 @@ def test_collapse_copies_counts_identical_rows(spark):
     df = spark.createDataFrame([("x", 1), ("x", 1), ("y", 1), (None, None), (None, None)], "a string, b int")
     got = sorted(sequence.collapse_copies(df).collect(), key=lambda r: (r["a"] is None, r["a"] or ""))
     assert [(r["a"], r["b"], r["copies"]) for r in got] == [("x", 1, 2), ("y", 1, 1), (None, None, 2)]
+
+
+def test_counts_after_first_equal_the_rows_left(spark):
+    df = _frame(spark, _rows(300)).withColumn("copies", F.lit(1).cast("long"))
+    df = df.withColumn("note", F.when(F.col("rid") % 5 > 0, F.concat(F.lit("note "), (F.col("rid") % 5).cast("string"))))
+    order = sequence.order_struct("d", "rid", nulls_last=["d"])
+    left = sequence.drop_first_occurrence(df, ["k"], order).groupBy("note").agg(F.sum("copies"))
+    counted = sequence.counts_after_first(df, ["k"], order, ["note"])
+    assert {tuple(r) for r in counted.collect()} == {tuple(r) for r in left.collect()}
+
+
+def test_counts_after_first_shuffle_no_whole_rows(spark, monkeypatch):
+    """Text only meets an exchange once it is counted."""
+    written = []
+    monkeypatch.setattr(sequence, "materialize", lambda df: written.append(df) or df)
+    df = _frame(spark, _rows(300)).withColumn("note", F.concat("k", F.lit(" note")))
+    sequence.counts_after_first(df, ["k"], sequence.order_struct("d", "rid", nulls_last=["d"]), ["note"])
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    joined = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joined) == 1 and "_mark" in joined[0] and "_taken" in joined[0]
+
+
+def test_number_after_first_matches_the_separate_steps(spark):
+    df = _frame(spark, _rows(400)).withColumn("copies", F.lit(1).cast("long"))
+    first, order = sequence.order_struct("d", "rid", nulls_last=["d"]), sequence.sort_key("d", "rid")
+    wanted = F.col("rid") % 3 > 0
+    left = sequence.drop_first_occurrence(df, ["k"], first).where(wanted)
+    steps = sequence.number_rows(left, ["k"], order, "n", "copies", previous={"d": "before"})
+    expected = sorted(map(str, steps.select("k", "rid", "d", "n", "before").collect()))
+    for limit in (100, 1_000_000):  # with the hot group spread over ranges, and in one task
+        got = sequence.number_after_first(df.drop("copies"), ["k"], order, first, wanted, "n", limit, {"d": "before"})
+        assert sorted(map(str, got.select("k", "rid", "d", "n", "before").collect())) == expected
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
