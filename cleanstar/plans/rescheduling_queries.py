@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanstar.functions.text import month_start
 from cleanstar.operators import rows, sequence
 from cleanstar.operators.sequence import COPIES
 from cleanstar.plans import rescheduling as job
@@ -29,6 +30,15 @@ def imputed_rows(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return job.weighted_imputation(job.extract_rows(_history(spark, data_dir), [*job.IMPUTATION_COLUMNS, *more]))
 
 
+def imputed_counts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Extracted rows with their reason filled in, as ``copies`` per combination of ``columns``.
+
+    These may be extract columns, ``motivo``, ``fuente`` and ``mes``, the month of the new start.
+    """
+    imputed = job.imputed_schedulings(_history(spark, data_dir), *columns)
+    return job.extract_counts(imputed.withColumn("mes", month_start(F.col("fecha_inicio"))), columns)
+
+
 def history_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance-order history rows after each order's first scheduling, renamed and ordered."""
     cols = list(job.EXTRACT_COLUMNS.values())
@@ -72,13 +82,14 @@ def reason_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_mode_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent observed reason per activity, with its votes and the activity's voters."""
-    return job.reason_modes(job.extract_rows(_history(spark, data_dir), ["actividad", job.CLEAN_REASON]), "actividad")
+    columns = ["actividad", job.CLEAN_REASON]
+    return job.reason_modes(job.extract_counts(job.maintenance_rows(_history(spark, data_dir), columns), columns), "actividad")
 
 
 def reason_mode_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent observed reason per activity state, with its votes and the state's voters."""
-    extract = job.extract_rows(_history(spark, data_dir), ["estado_actividad", job.CLEAN_REASON])
-    return job.reason_modes(extract, "estado_actividad")
+    columns = ["estado_actividad", job.CLEAN_REASON]
+    return job.reason_modes(job.extract_counts(job.maintenance_rows(_history(spark, data_dir), columns), columns), "estado_actividad")
 
 
 def rescheduling_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +104,8 @@ def rescheduling_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted rows per reason source, always the four sources."""
-    imputed = imputed_rows(spark, data_dir)
-    counts = imputed.groupBy("fuente").agg(F.sum(COPIES).alias("_n"))
+    imputed = imputed_counts(spark, data_dir, "fuente")
+    counts = imputed.withColumnRenamed(COPIES, "_n")
     spark_ = imputed.sparkSession
     sources = spark_.createDataFrame([(s,) for s in job.SOURCES], "fuente string")
     out = sources.join(counts, "fuente", "left")
@@ -116,7 +127,7 @@ def orphan_reschedulings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_cleaning_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reasons present before cleaning, after trimming and after imputation (one row)."""
-    imputed = imputed_rows(spark, data_dir, job.HAS_REASON)
+    imputed = imputed_counts(spark, data_dir, "fuente", job.HAS_REASON)
     w = F.col(COPIES)
     src = F.col("fuente")
 
