@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanstar.functions.text import SPACE_RUN_RE, strip
-from cleanstar.operators import classify, graph
+from cleanstar.operators import classify, graph, sequence
 from cleanstar.operators.sequence import COPIES
 from cleanstar.plans import rescheduling as job
 from cleanstar.session import materialize
@@ -80,16 +80,50 @@ def learned_reason_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("row_id", "motivo_predicho", F.col("confianza").cast("double"))
 
 
+def hidden_votes(history: DataFrame) -> DataFrame:
+    """(row_id, levels, motivo_limpio, copies, times): the observed reasons that each row_id votes for.
+
+    Equal votes are listed once: ``times`` row_ids have them, and ``row_id`` is one of these. So the
+    result grows with the combinations, not with the rows. Rows are shuffled as fingerprints; the
+    texts only of row_ids whose rows differ.
+    """
+    columns = job.IMPUTATION_COLUMNS
+    scheduled = job.maintenance_rows(history, columns)
+    observed = F.col(job.CLEAN_REASON).isNotNull()
+    marked = scheduled.select("*", sequence.fingerprint(columns).alias("_mark"))
+    # The first scheduling of each order has no vote.
+    first = F.min(F.struct(job.occurrence_order().alias("order"), "_mark", "row_id", observed.alias("observed"))).alias("_first")
+    firsts = marked.groupBy("otm_desc").agg(first).select("_first.*").where("observed")
+    firsts = materialize(firsts.select("row_id", "_mark.*", F.lit(-1).cast("long").alias(COPIES)))
+    votes = marked.where(observed).select("row_id", "_mark.*", COPIES).unionByName(firsts)
+    mark = [F.max("mark_a").alias("mark_a"), F.max("mark_b").alias("mark_b")]
+    per_id = votes.groupBy("row_id").agg(*mark, F.min("mark_a").alias("_least"), F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) > 0)
+    differs = F.when(F.col("_least") != F.col("mark_a"), F.col("row_id")).alias("_differs")
+    equal = per_id.groupBy("mark_a", "mark_b", COPIES, differs).agg(F.min("row_id").alias("row_id"), F.count(F.lit(1)).alias("times"))
+    equal = materialize(equal)
+
+    texts = scheduled.where(observed).select(*columns).distinct().select("*", sequence.fingerprint(columns).alias("_mark")).select(*columns, "_mark.*")
+    alike = equal.where(F.col("_differs").isNull()).join(texts, ["mark_a", "mark_b"]).select("row_id", *columns, COPIES, "times")
+    mixed = equal.where(F.col("_differs").isNotNull()).select("row_id")
+    if mixed.isEmpty():
+        return materialize(alike)
+    own = marked.where(observed).join(mixed, "row_id", "left_semi").groupBy("row_id", *columns, "_mark").agg(F.sum(COPIES).alias("_all"))
+    taken = firsts.groupBy("row_id", F.struct("mark_a", "mark_b").alias("_mark")).agg(F.sum(COPIES).alias("_taken"))
+    own = own.join(taken, ["row_id", "_mark"], "left").withColumn(COPIES, F.col("_all") + F.coalesce("_taken", F.lit(0)))
+    own = own.where(F.col(COPIES) > 0).select("row_id", *columns, COPIES, F.lit(1).cast("long").alias("times"))
+    return materialize(alike.unionByName(own))
+
+
 def held_out_modes(observed: DataFrame, level: str, out: str) -> DataFrame:
     """(row_id, level, out): the mode of each row's group without the votes of that row_id.
 
-    ``observed`` has row_id, ``level``, ``motivo_limpio`` and copies. Null groups are left out.
+    ``observed`` is a result of :func:`hidden_votes`. Null groups are left out.
     A row takes votes from few reasons, so the group's leading reasons and the row's own
     ones are enough to find the new mode; no group is gathered.
     """
-    own = observed.where(F.col(level).isNotNull()).groupBy("row_id", level, "motivo_limpio").agg(F.sum(COPIES).alias("_own"))
+    own = observed.where(F.col(level).isNotNull()).groupBy("row_id", "times", level, "motivo_limpio").agg(F.sum(COPIES).alias("_own"))
     own = materialize(own)
-    votes = own.groupBy(level, "motivo_limpio").agg(F.sum("_own").alias("_votes"))
+    votes = own.groupBy(level, "motivo_limpio").agg(F.sum(F.col("_own") * F.col("times")).alias("_votes"))
     # One more leading reason than any row can take votes from.
     touched = own.groupBy("row_id", level).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
     rank = F.row_number().over(Window.partitionBy(level).orderBy(F.col("_votes").desc(), "motivo_limpio"))
@@ -108,14 +142,14 @@ def held_out_modes(observed: DataFrame, level: str, out: str) -> DataFrame:
 
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the imputation rule gives an observed reason back when that row's reason is hidden."""
-    extract = job.extract_rows(read_input(spark, data_dir, "historico_ot"), job.IMPUTATION_COLUMNS)
-    observed = materialize(extract.where(F.col("motivo_limpio").isNotNull()))
+    observed = hidden_votes(read_input(spark, data_dir, "historico_ot"))
     tested, source, guess = observed, F.lit(job.NO_REASON), F.lit(None).cast("string")
     for level, label in reversed(job.IMPUTATION_LEVELS):
         mode = f"_{level}_mode"
         tested = tested.join(held_out_modes(observed, level, mode), ["row_id", level], "left")
         source = F.when(F.col(mode).isNotNull(), label).otherwise(source)
         guess = F.coalesce(F.col(mode), guess)
-    right = F.when(guess == F.col("motivo_limpio"), F.col(COPIES)).otherwise(0)
+    rows = F.col(COPIES) * F.col("times")
+    right = F.when(guess == F.col("motivo_limpio"), rows).otherwise(0)
     counts = tested.groupBy("actividad", source.alias("fuente"))
-    return counts.agg(F.sum(COPIES).cast("long").alias("filas"), F.sum(right).cast("long").alias("aciertos"))
+    return counts.agg(F.sum(rows).cast("long").alias("filas"), F.sum(right).cast("long").alias("aciertos"))

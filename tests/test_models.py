@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from cleanstar.operators import classify, graph, impute
 from cleanstar.plans import reason_models as rm
 from cleanstar.plans import rescheduling as job
 from cleanstar.plans import rescheduling_queries as rq
+from cleanstar.schemas import INPUT_SCHEMAS
 from cleanstar.sources import read_input
 
 
@@ -140,3 +142,22 @@ def test_imputation_backtest_hides_each_row(spark, odd):
         got[r["actividad"], r["fuente"], "filas"] = r["filas"]
         got[r["actividad"], r["fuente"], "aciertos"] = r["aciertos"]
     assert got == wanted
+
+
+def test_imputation_backtest_keeps_combinations_not_rows(spark, tmp_path, monkeypatch):
+    # Made-up history: four orders, three reasons, and one row_id whose two rows differ.
+    rows = [(i, "Cambio", "Abierta", f"M{i % 4}", datetime(2024, 1, 1 + i % 28), ("Clima", "Clima", "Repuesto")[i % 3]) for i in range(300)]
+    rows += [(299, "Cambio", "Cerrada", "M3", datetime(2024, 1, 31), "Personal")]
+    names = "row_id long, actividad string, estado_actividad string, numero_otm string, fecha_inicio timestamp_ntz, motivo_no_cumplimiento string"
+    history = spark.createDataFrame(rows, names)
+    schema = INPUT_SCHEMAS["historico_ot"]
+    history = history.select(*[(F.col(f.name) if f.name in history.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+    history.write.parquet(str(tmp_path / "historico_ot.parquet"))
+    written, plain = [], rm.materialize
+    monkeypatch.setattr(rm, "materialize", lambda df: written.append(plain(df)) or written[-1])
+    got = {(r["fuente"], r["filas"], r["aciertos"]) for r in rm.imputation_backtest(spark, str(tmp_path)).collect()}
+    # The first scheduling of each order is left out.
+    left = sorted(rows, key=lambda r: (r[3], r[4], r[0]))
+    left = [r for before, r in zip([None, *left], left) if before and before[3] == r[3]]
+    assert got == {("actividad", len(left), sum(r[5] == "Clima" for r in left))}
+    assert max(df.count() for df in written) < 20
