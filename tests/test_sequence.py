@@ -178,3 +178,12 @@ def test_number_after_first_matches_the_separate_steps(spark):
         assert sorted(map(str, got.select("k", "rid", "d", "n", "before").collect())) == expected
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_many_small_groups_get_more_partitions(spark):
+    """No task numbers much more than the limit, however few partitions the session has."""
+    df = spark.range(3000).select((F.col("id") % 900).cast("string").alias("k"), F.col("id").alias("rid"))
+    numbered = sequence.number_rows(df.withColumn("copies", F.lit(1).cast("long")), ["k"], [F.col("rid")], "n", "copies", max_group_rows=100)
+    tasks = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 3000 and max(r["count"] for r in tasks) < 250
+    assert numbered.where(F.col("n") != F.floor(F.col("rid") / 900) + 1).isEmpty()
