@@ -284,6 +284,9 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words_per_shingle: int,
     ``groups`` has (doc_id, component, n_shingles) of the documents to compare.
     """
     placed = materialize(first_meetings(groups))
+    # Most documents are in no group. The others' texts are picked once, for both comparisons.
+    members = placed.select("member").hint("merge")
+    docs = materialize(docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("member"), "left_semi"))
     links = materialize(links_of_meetings(docs, placed, words_per_shingle, percent))
     if placed.where("blocks > 1").isEmpty():
         return links

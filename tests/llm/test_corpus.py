@@ -422,3 +422,14 @@ def test_licenses_by_name_header_and_full_text(spark):
     got = {r["path"]: r["license"] for r in licenses.own_licenses(df, licenses.notice_templates(spark)).collect()}
     assert [(got.get(str(i)), text[:60]) for i, (_, text) in enumerate(files)] == [(name, text[:60]) for name, text in files]
     assert len(got) == len(files) - 2
+
+
+def test_only_grouped_documents_are_compared(spark, monkeypatch):
+    # Made-up texts: 200 unrelated ones, and two that differ in one word.
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(201)]
+    docs = spark.createDataFrame([*enumerate(texts), (900, texts[0] + " more")], "doc_id long, text string")
+    read, plain = [], near_duplicates.links_of_meetings
+    monkeypatch.setattr(near_duplicates, "links_of_meetings", lambda docs, *args: read.append(docs) or plain(docs, *args))
+    found = near_duplicates.near_duplicate_groups(docs, 2).where("not kept").collect()
+    assert [(r["doc_id"], r["component_id"]) for r in found] == [(900, 0)]
+    assert {r["doc_id"] for r in read[0].collect()} == {0, 900}
